@@ -32,7 +32,8 @@ from leadtime.operators import aggregates, filters, ordering
 from leadtime.operators.joins import bounded_broadcast
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
-from leadtime.sources.tables import history_table, refresh_runs_table, table
+from leadtime.sources import feed
+from leadtime.sources.tables import feed_responses_table, history_table, refresh_runs_table, table
 
 # as_of of the first weekly run of the service (Monday 2026-03-02, midnight);
 # pass as_of for any other run.
@@ -252,3 +253,36 @@ def period_timestamp(spark: SparkSession, folder: str) -> DataFrame:
         format_period("started_at").alias("started_at_text"),
         parse_period(text).alias("run_date_parsed"),
     )
+
+
+# -- the landed feed ---------------------------------------------------------
+
+
+def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delivery records of every counted feed response, tagged with their supply type."""
+    return feed.parse_feed(feed_responses_table(spark, folder)).records
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected feed response or record, with the reason."""
+    return feed.parse_feed(feed_responses_table(spark, folder)).quarantine
+
+
+def parse_iso_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and strictly parsed date texts of every record of every array body."""
+    return feed.record_date_texts(feed_responses_table(spark, folder))
+
+
+def first_run_id(spark: SparkSession, folder: str) -> int:
+    """The earliest weekly run by run date (the default run of the run-based jobs)."""
+    row = refresh_runs_table(spark, folder).orderBy("run_date", "run_id").select("run_id").first()
+    if row is None:
+        raise ValueError("no weekly runs stored")
+    return int(row[0])
+
+
+def union_by_name(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The stored history stacked with one run's parsed feed records, aligned by name."""
+    run = first_run_id(spark, folder) if run_id is None else run_id
+    records = feed.parse_feed(feed_responses_table(spark, folder).where(F.col("run_id") == run)).records
+    return ordering.union_by_name(_history(spark, folder), records)
