@@ -32,7 +32,11 @@ from leadtime.operators import aggregates, filters, ordering
 from leadtime.operators.joins import bounded_broadcast
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
-from leadtime.sources import feed
+from leadtime.plans import history as history_plans
+from leadtime.plans import publish
+from leadtime.schema import CHART_STATS_KEY, DECILE_KEY, DELIVERY_STATS_KEY, table_path
+from leadtime.sources import csv_history, feed, sinks, snapshots
+from leadtime.sources.storage import run_folder
 from leadtime.sources.tables import feed_responses_table, history_table, refresh_runs_table, table
 
 # as_of of the first weekly run of the service (Monday 2026-03-02, midnight);
@@ -55,11 +59,17 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
                    lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    return reports.delivery_stats(_history(spark, folder), as_of, lookback_days)
+    """The band report, written as one JSON array file and read back from it."""
+    report = reports.delivery_stats(_history(spark, folder), as_of, lookback_days)
+    path = sinks.write_json_array(report, run_folder(spark, "delivery_stats"), DELIVERY_STATS_KEY)
+    return sinks.read_json_array(spark, path, report.schema)
 
 
 def chart_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, zone: str = "UTC") -> DataFrame:
-    return reports.chart_stats(_history(spark, folder), as_of, zone)
+    """The chart report, written as one JSON array file and read back from it."""
+    report = reports.chart_stats(_history(spark, folder), as_of, zone)
+    path = sinks.write_json_array(report, run_folder(spark, "chart_stats"), CHART_STATS_KEY)
+    return sinks.read_json_array(spark, path, report.schema)
 
 
 def approx_delivery_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -106,7 +116,10 @@ def join_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_deciles(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.route_deciles(_history(spark, folder), table(spark, folder, "route_watchlist"))
+    """The watched routes' decile table, also written as CSV with a header."""
+    out = explore.route_deciles(_history(spark, folder), table(spark, folder, "route_watchlist"))
+    sinks.write_csv(out, run_folder(spark, "route_deciles"))
+    return out
 
 
 def route_deciles_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +131,10 @@ def approx_route_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.route_extract(_history(spark, folder), table(spark, folder, "route_watchlist"))
+    """Rows of the watched routes, also written as one CSV file per route name."""
+    out = explore.route_extract(_history(spark, folder), table(spark, folder, "route_watchlist"))
+    explore.write_route_extract(out, run_folder(spark, "route_extract"))
+    return out
 
 
 def supplier_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,3 +302,108 @@ def union_by_name(spark: SparkSession, folder: str, run_id: int | None = None) -
     run = first_run_id(spark, folder) if run_id is None else run_id
     records = feed.parse_feed(feed_responses_table(spark, folder).where(F.col("run_id") == run)).records
     return ordering.union_by_name(_history(spark, folder), records)
+
+
+# -- history upkeep ----------------------------------------------------------
+
+
+def _run(spark: SparkSession, folder: str, run_id: int | None) -> int:
+    return first_run_id(spark, folder) if run_id is None else run_id
+
+
+def scan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete history snapshot (the stored table is the only one here)."""
+    return snapshots.read_history(spark, table_path(folder, "receipt_history"))
+
+
+def sink_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history as a new snapshot and read the newest complete one back."""
+    store = run_folder(spark, "history")
+    snapshots.write_snapshot(spark, _history(spark, folder), store)
+    return snapshots.read_history(spark, store)
+
+
+def fetch_plan(spark: SparkSession, folder: str, run_id: int | None = None, gap_days: int = 1,
+               shift_weeks: int | None = None) -> DataFrame:
+    """The feed period each supply type requests for one run."""
+    run = refresh_runs_table(spark, folder).where(F.col("run_id") == _run(spark, folder, run_id))
+    return history_plans.fetch_plan(_history(spark, folder), run, gap_days, shift_weeks)
+
+
+def request_json(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The feed request body of each supply type for one run."""
+    return history_plans.request_bodies(fetch_plan(spark, folder, run_id))
+
+
+def roll_history(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The history rolled forward with one run's valid feed records."""
+    run = _run(spark, folder, run_id)
+    records = feed.parse_feed(feed_responses_table(spark, folder).where(F.col("run_id") == run)).records
+    return history_plans.roll_history(_history(spark, folder), records)
+
+
+def refresh_history(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """One run's refresh: validated, quarantined, rolled and stored as a new snapshot."""
+    base = run_folder(spark, "refresh")
+    result = history_plans.refresh_history(
+        spark, _history(spark, folder), feed_responses_table(spark, folder), _run(spark, folder, run_id),
+        store=f"{base}/history", quarantine_path=f"{base}/quarantine",
+    )
+    return result.history
+
+
+def migrate_csv_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy CSV export as a typed history snapshot; bad lines quarantined with their line_id."""
+    parsed = csv_history.parse_csv_lines(table(spark, folder, "history_csv_lines"))
+    base = run_folder(spark, "migrate_csv")
+    parsed.quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
+    snapshots.write_snapshot(spark, parsed.rows, f"{base}/history")
+    return snapshots.read_history(spark, f"{base}/history")
+
+
+# -- sinks and publishing ----------------------------------------------------
+
+
+def sink_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """delivery_stats written as one JSON array file and read back."""
+    report = reports.delivery_stats(_history(spark, folder), DEFAULT_AS_OF)
+    path = sinks.write_json_array(report, run_folder(spark, "json_records"), DELIVERY_STATS_KEY)
+    return sinks.read_json_array(spark, path, report.schema)
+
+
+def sink_json_split(spark: SparkSession, folder: str) -> DataFrame:
+    """chart_stats written in split form (columns, index, data) and read back."""
+    report = reports.chart_stats(_history(spark, folder), DEFAULT_AS_OF)
+    path = sinks.write_json_split(report, run_folder(spark, "json_split"), CHART_STATS_KEY)
+    return sinks.read_json_split(spark, path, report.schema)
+
+
+def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """route_deciles written as CSV with a header and read back under its types."""
+    out = explore.route_deciles(_history(spark, folder), table(spark, folder, "route_watchlist"))
+    path = sinks.write_csv(out, run_folder(spark, "csv"))
+    return sinks.read_csv(spark, path, out.schema)
+
+
+def publish_outbox(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Both reports of the stored history, routed to every enabled consumer's outbox."""
+    history = _history(spark, folder)
+    built = {
+        "delivery_stats": reports.delivery_stats(history, as_of),
+        "chart_stats": reports.chart_stats(history, as_of),
+    }
+    return publish.publish(spark, built, table(spark, folder, "publish_routes"), run_folder(spark, "publish"))
+
+
+def weekly_service_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """One weekly run: refresh, then build and publish both reports if there was new data."""
+    result = publish.weekly_service_run(
+        spark,
+        _history(spark, folder),
+        feed_responses_table(spark, folder),
+        refresh_runs_table(spark, folder),
+        table(spark, folder, "publish_routes"),
+        _run(spark, folder, run_id),
+        run_folder(spark, "weekly"),
+    )
+    return result.entries

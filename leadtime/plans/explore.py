@@ -173,6 +173,16 @@ def route_extract(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def write_route_extract(extract: DataFrame, path: str) -> str:
+    """One CSV file per route name (with a header, no index), in folders ``route_name=<name>``.
+
+    Each route's rows go to one writer task, so a route's file is whole.
+    """
+    out = extract.repartition("route_name")
+    out.write.mode("errorifexists").option("header", True).partitionBy("route_name").csv(path)
+    return path
+
+
 def supplier_summary(history: DataFrame, with_warehouse_id: bool = True) -> DataFrame:
     """Unclamped n, p50, p90 and mean per supplier route (and warehouse code as text).
 

@@ -168,3 +168,32 @@ def record_date_texts(responses: DataFrame) -> DataFrame:
 def history_rows(records: DataFrame) -> DataFrame:
     """Feed records as history rows: the eleven history columns."""
     return records.select(*HISTORY_COLUMNS)
+
+
+@dataclass
+class FeedFileScan:
+    """Records of landed feed files as text, and the files that are not JSON arrays of objects."""
+
+    records: DataFrame
+    rejected: DataFrame
+
+
+def read_feed_files(spark, path: str) -> FeedFileScan:
+    """Read a landing folder with one response per file, below ``response_id=<id>`` folders.
+
+    Each file is read whole. A file holding a JSON array of objects (one
+    leading byte-order mark ignored) gives one row per object, every field as
+    text; any other file, empty ones included, gives no rows and is listed in
+    ``rejected`` instead of turning into an all-null row.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.col("response_id").cast("long").alias("response_id"),
+        F.col("_metadata.file_path").alias("file_path"),
+        strip_bom("value").alias("text"),
+    )
+    ok = is_array_of_objects(F.col("text"))
+    records = files.where(ok).select(
+        "response_id", F.explode(F.from_json("text", T.ArrayType(FEED_RECORD_SCHEMA))).alias("r")
+    ).select("response_id", *[F.col(f"r.{f}").alias(f) for f in FEED_FIELDS])
+    rejected = files.where(~ok).select("response_id", "file_path", F.lit("not_json_array").alias("reason"))
+    return FeedFileScan(records, rejected)
