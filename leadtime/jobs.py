@@ -33,7 +33,7 @@ from leadtime.operators.joins import bounded_broadcast
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
-from leadtime.plans import publish
+from leadtime.plans import publish, replay
 from leadtime.schema import CHART_STATS_KEY, DECILE_KEY, DELIVERY_STATS_KEY, table_path
 from leadtime.sources import csv_history, feed, sinks, snapshots
 from leadtime.sources.storage import run_folder
@@ -407,3 +407,38 @@ def weekly_service_run(spark: SparkSession, folder: str, run_id: int | None = No
         run_folder(spark, "weekly"),
     )
     return result.entries
+
+
+# -- replaying the weekly runs -----------------------------------------------
+
+
+def _replay(spark: SparkSession, folder: str, work: str) -> replay.Replay:
+    return replay.replay_runs(
+        spark, _history(spark, folder), feed_responses_table(spark, folder), refresh_runs_table(spark, folder), work
+    )
+
+
+def replay_history_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weekly run applied in order; one row per run with what the roll-forward did.
+
+    The final history is stored as a snapshot.
+    """
+    work = run_folder(spark, "replay")
+    r = _replay(spark, folder, work)
+    snapshots.write_snapshot(spark, r.final_history(), f"{work}/history", label="final")
+    return replay.run_summary(r)
+
+
+def delivery_stats_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The band report each run with new data would publish, over the history right after it."""
+    return replay.delivery_stats_by_run(_replay(spark, folder, run_folder(spark, "replay")))
+
+
+def chart_stats_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart points each run with new data would publish, over the history right after it."""
+    return replay.chart_stats_by_run(_replay(spark, folder, run_folder(spark, "replay")))
+
+
+def fetch_plan_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed period each run requests, given the history the runs before it left."""
+    return replay.fetch_plans(_replay(spark, folder, run_folder(spark, "replay")))

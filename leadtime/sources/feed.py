@@ -121,6 +121,12 @@ class FeedParse:
         bad = self.checked_records.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         return rejected.unionByName(bad)
 
+    def materialize(self, spark, path: str) -> "FeedParse":
+        """Write the parse once (response status without bodies, checked records) and read it back."""
+        self.responses.drop("text").write.mode("errorifexists").parquet(f"{path}/responses")
+        self.checked_records.write.mode("errorifexists").parquet(f"{path}/records")
+        return FeedParse(spark.read.parquet(f"{path}/responses"), spark.read.parquet(f"{path}/records"))
+
     def run_status(self) -> DataFrame:
         """Per run: whether any counted body was rejected, and the number of valid records."""
         bodies = self.responses.where(F.col("reason").isNull() | (F.col("reason") == "not_json_array")).groupBy(
