@@ -14,6 +14,7 @@ surrounding spaces and carriage returns, and an empty field is null.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadtime.functions.timestamps import parse_iso
-from leadtime.schema import HISTORY_COLUMNS
+from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 # A comma followed by an even number of double quotes up to the end of the line.
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -30,6 +31,7 @@ _QUOTED = r'^"([\s\S]*)"$'
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in HISTORY_COLUMNS])
+_HISTORY_TYPES = [(f.name, f.dataType) for f in HISTORY_SCHEMA.fields]
 
 
 def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
@@ -51,11 +53,11 @@ def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_field(field: Column) -> Column:
     """Trim spaces and carriage returns, drop enclosing quotes (undoubling inner ones), empty to null."""
-    trimmed = F.regexp_replace(field, _EDGE, "")
-    unquoted = F.when(
-        trimmed.rlike(_QUOTED), F.replace(F.regexp_extract(trimmed, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    ).otherwise(trimmed)
-    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(unquoted)
+    trimmed = F.trim(field, F.lit(" \r"))
+    n = F.length(trimmed)
+    quoted = (n >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
+    inner = F.replace(trimmed.substr(F.lit(2), n - 2), F.lit('""'), F.lit('"'))
+    return F.when(n == 0, F.lit(None).cast("string")).when(quoted, inner).otherwise(trimmed)
 
 
 def split_line(line: Column) -> Column:
@@ -69,33 +71,50 @@ class CsvParse:
     quarantine: DataFrame
 
 
+def header_line(lines: DataFrame) -> tuple[int, str] | None:
+    """(line_id, text) of the first line: a top-1 read, not a sort of the export."""
+    first = lines.orderBy("line_id").select("line_id", "line").first()
+    return None if first is None else (first["line_id"], first["line"])
+
+
+def _header_names(header: str) -> list[str | None]:
+    """Column names of a header line, cleaned like any field."""
+    out = []
+    for raw in re.split(_SPLIT, header):
+        name = re.sub(_EDGE, "", raw)
+        m = re.match(_QUOTED, name)
+        out.append((m.group(1).replace('""', '"') if m else name) or None)
+    return out
+
+
 def parse_csv_lines(lines: DataFrame) -> CsvParse:
     """Typed history rows from a table of CSV lines, and the quarantine of lines that fail.
 
     Columns are taken by header name. Dates must be ``yyyy-MM-ddTHH:mm:ss``
     (a null order date is kept), IsFromSupplier an integer or empty, and a
     line must have as many fields as the header; other columns stay text
-    exactly as written.
+    exactly as written. The header is the one line read on the driver; every
+    other line is parsed where it is stored.
     """
-    header = lines.agg(F.min_by("line", "line_id").alias("header"), F.min("line_id").alias("header_id"))
-    header = header.select(
-        "header_id",
-        F.regexp_replace("header", r"[ \r]+$", "").alias("header_text"),
-        split_line(F.col("header")).alias("names"),
-    )
-    body = lines.crossJoin(F.broadcast(header)).where(
-        (F.col("line_id") != F.col("header_id"))
-        & (F.regexp_replace("line", r"[ \r]+$", "") != F.col("header_text"))
+    head = header_line(lines)
+    if head is None:
+        empty = lines.sparkSession.createDataFrame([], TEXT_SCHEMA)
+        return CsvParse(empty.select(*[F.lit(None).cast(t).alias(c) for c, t in _HISTORY_TYPES]),
+                        lines.select("line_id", F.lit(None).cast("string").alias("reason")).limit(0))
+    header_id, header = head
+    names = _header_names(header)
+    header_text = re.sub(r"[ \r]+$", "", header)
+    body = lines.where(
+        (F.col("line_id") != F.lit(header_id)) & (F.regexp_replace("line", r"[ \r]+$", "") != F.lit(header_text))
     )
-    fields = body.select("line_id", split_line(F.col("line")).alias("f"), "names")
+    fields = body.select("line_id", split_line(F.col("line")).alias("f"))
 
     def by_name(name: str) -> Column:
-        pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.get(F.col("f"), pos - 1))
+        return F.get(F.col("f"), names.index(name)) if name in names else F.lit(None).cast("string")
 
     text = fields.select(
         "line_id",
-        (F.size("f") == F.size("names")).alias("width_ok"),
+        (F.size("f") == F.lit(len(names))).alias("width_ok"),
         *[by_name(c).alias(c) for c in HISTORY_COLUMNS],
     )
     receipt = parse_iso("date_receipt")
