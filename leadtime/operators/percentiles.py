@@ -1,15 +1,20 @@
 """Lead-time percentiles per group.
 
-Exact percentiles are computed in two aggregation steps. First the rows are
+Exact percentiles are computed from a distribution. First the rows are
 counted per (group, lead): an ordinary hash aggregate with map-side combining,
 so a group holding a third of all rows is reduced inside each task before it
-is shuffled. Then ``percentile`` runs over that distribution with the count as
-its frequency. Lead times are whole days, so a group's distribution has at
-most a few thousand entries however many rows it has; the percentile state
-stays small and no task ever sees the raw rows of a whole group.
-
-The result equals numpy's default: sort the group's values, repeats counted,
-and interpolate linearly at rank ``p * (n - 1)``.
+is shuffled. Lead times are whole days, so a group's distribution has at most
+a few thousand entries however many rows it has, and no task ever sees the
+raw rows of a whole group.
+
+Then each percentile is a rank lookup. A window over the distribution, sorted
+by lead within the group, gives the running count; the value at 0-based rank
+``r`` is the smallest lead whose running count exceeds ``r``. The two ranks
+around ``p * (n - 1)`` are found with conditional minimums in one hash
+aggregate, and interpolated. The rank is computed in integer arithmetic for
+whole percents, so no rounding moves it. The result equals numpy's default:
+sort the group's values, repeats counted, and interpolate linearly at rank
+``p * (n - 1)``.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WEIGHT = "weight"
@@ -36,17 +41,73 @@ def lead_distribution(df: DataFrame, keys: Sequence[str], value: str = "lead") -
     )
 
 
-def percentile_of(dist_value: str, percents: Sequence[float]) -> Column:
-    """Exact percentiles, as an array, over a distribution of (value, weight) rows."""
-    return F.percentile(F.col(dist_value), fractions(percents), F.col(WEIGHT))
-
+def _rank_bounds(p: float, n: Column) -> tuple[Column, Column, Column]:
+    """Lower and upper 0-based rank around ``p`` percent of ``n - 1``, and the fraction between."""
+    if float(p).is_integer():
+        scaled = (n - 1) * F.lit(int(p))
+        lo = F.floor(scaled / 100).cast("long")
+        frac = (scaled - lo * 100).cast("double") / 100.0
+    else:
+        pos = (n - 1).cast("double") * F.lit(p / 100.0)
+        lo = F.floor(pos).cast("long")
+        frac = pos - lo
+    hi = F.when(frac > 0, lo + 1).otherwise(lo)
+    return lo, hi, frac
 
-def weighted_count(value: str = "lead") -> Column:
-    return F.sum(WEIGHT).cast("long")
 
+def percentiles_of_distribution(
+    dist: DataFrame,
+    keys: Sequence[str],
+    percents: Sequence[float],
+    value: str = "lead",
+    weight: str = WEIGHT,
+    *,
+    name: str = "pct",
+    with_count: bool = False,
+    with_mean: bool = False,
+    with_max: bool = False,
+) -> DataFrame:
+    """Exact percentiles per group of a distribution of (keys, value, weight) rows.
 
-def weighted_mean(value: str = "lead") -> Column:
-    return (F.sum(F.col(value) * F.col(WEIGHT)) / F.sum(WEIGHT)).cast("double")
+    A (keys, value) pair may appear on several rows; their weights add up.
+    One window (partitioned by the group, sorted by value) adds the running
+    and total weight; one hash aggregate per group picks the values at the two
+    ranks around each percentile. Groups appear once; the percentile array is
+    named ``name``.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = dist.where(F.col(value).isNotNull()).select(
+        *keys, value, weight,
+        F.sum(weight).over(running).alias("_cum"),
+        F.sum(weight).over(whole).alias("_n"),
+    )
+    n = F.col("_n")
+    aggs, finals = [], []
+    for i, p in enumerate(percents):
+        lo, hi, frac = _rank_bounds(p, n)
+        aggs += [
+            F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"_lo{i}"),
+            F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"_hi{i}"),
+            F.max(frac).alias(f"_fr{i}"),
+        ]
+        lo_v, hi_v = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        finals.append(F.when(F.col(f"_fr{i}") == 0, lo_v).otherwise(lo_v + F.col(f"_fr{i}") * (hi_v - lo_v)))
+    extra = [F.max("_n").cast("long").alias("n")]
+    if with_mean:
+        extra.append((F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).cast("double").alias("mean"))
+    if with_max:
+        extra.append(F.max(value).cast("double").alias("max"))
+    agg = ranked.groupBy(*keys).agg(*aggs, *extra)
+    out = [F.array(*finals).alias(name)]
+    if with_count:
+        out.append("n")
+    if with_mean:
+        out.append("mean")
+    if with_max:
+        out.append("max")
+    return agg.select(*keys, *out)
 
 
 def exact_percentiles(
@@ -66,14 +127,8 @@ def exact_percentiles(
     distribution, in the same aggregate.
     """
     dist = lead_distribution(df, keys, value)
-    aggs = [percentile_of(value, percents).alias(name)]
-    if with_count:
-        aggs.append(weighted_count(value).alias("n"))
-    if with_mean:
-        aggs.append(weighted_mean(value).alias("mean"))
-    if with_max:
-        aggs.append(F.max(value).cast("double").alias("max"))
-    return dist.groupBy(*keys).agg(*aggs)
+    return percentiles_of_distribution(dist, keys, percents, value, name=name, with_count=with_count,
+                                       with_mean=with_mean, with_max=with_max)
 
 
 def exact_rows_needed(accuracy: int, tolerance: float) -> int:

@@ -16,11 +16,12 @@ from leadtime.functions.timestamps import lead_days
 from leadtime.operators.filters import keys_present
 from leadtime.operators.joins import bounded_broadcast
 from leadtime.operators.percentiles import (
-    WEIGHT,
     approx_percentiles,
     exact_percentiles,
+    percentiles_of_distribution,
     spread,
 )
+from leadtime.plans.reports import two_grain_distribution
 from leadtime.schema import DECILE_KEY, DECILES, SUPPLIER_BAND, TRANSFER_BAND
 
 ROUTE = ("fabricator_guid", "warehouse_guid")
@@ -66,24 +67,20 @@ def band_by_type(history: DataFrame, supplier_band=SUPPLIER_BAND, transfer_band=
 def two_grains(history: DataFrame, p: float = 50) -> DataFrame:
     """Row count and percentile per offer and per route, stacked; route rows have Offer ''.
 
-    A single grouping-sets aggregate over (route, flag, Offer, lead) counts;
-    rows with a null Offer count at route level only.
+    One grouping-sets aggregate over (route, flag, Offer, lead) counts gives
+    both grains; rows with a null Offer count at route level only.
     """
     keys = list(ROUTE) + ["IsFromSupplier"]
     rows = keys_present(_with_lead(history), keys).where(F.col("lead") > 0).select(
         *keys, offer_key().alias("Offer"), "lead"
     )
-    dist = rows.groupBy(*keys, "Offer", "lead").agg(F.count(F.lit(1)).alias(WEIGHT))
-    agg = dist.groupingSets([keys + ["Offer"], keys], *keys, "Offer").agg(
-        F.sum(WEIGHT).cast("long").alias("n"),
-        F.percentile("lead", F.lit(p / 100.0), F.col(WEIGHT)).alias("p50"),
-        F.grouping("Offer").alias("route_level"),
-    )
-    return agg.where((F.col("route_level") == 1) | F.col("Offer").isNotNull()).select(
+    dist = two_grain_distribution(rows, [*keys, "Offer"])
+    agg = percentiles_of_distribution(dist, [*keys, "Offer", "route_level"], [p], with_count=True)
+    return agg.select(
         *keys,
         F.when(F.col("route_level") == 1, F.lit("")).otherwise(F.col("Offer")).alias("Offer"),
         "n",
-        F.col("p50").cast("double").alias("p50"),
+        F.col("pct")[0].alias("p50"),
     )
 
 
@@ -198,17 +195,13 @@ def supplier_summary(history: DataFrame, with_warehouse_id: bool = True) -> Data
 def supplier_routes_with_metrics(history: DataFrame) -> DataFrame:
     """Every supplier route with its p50 and mean lead over rows of a day or more.
 
-    The reference behaviour is a left join of separately computed measures
-    onto the set of supplier routes. Here both sides come from the same rows
-    and the same grouping, so one aggregate does it: the measures read a lead
-    that is null outside their filter, a route with no such row keeps null
-    measures, and no route is added or lost.
+    The measures are computed on their own rows and left-joined onto the set
+    of supplier routes, so a route without any such row keeps null measures
+    and no route is added or lost. Both sides are aggregates grouped by the
+    route, so the join reuses their partitioning and adds no shuffle.
     """
     rows = keys_present(_with_lead(history), ROUTE).where(F.col("IsFromSupplier") == 1)
-    measured = F.when(F.col("lead") > 0, F.col("lead"))
-    dist = rows.groupBy(*ROUTE, measured.alias("m")).agg(F.count(F.lit(1)).alias(WEIGHT))
-    m = F.col("m")
-    return dist.groupBy(*ROUTE).agg(
-        F.percentile(m, F.lit(0.5), F.col(WEIGHT)).alias("p50"),
-        (F.sum(m * F.col(WEIGHT)) / F.sum(F.when(m.isNotNull(), F.col(WEIGHT)))).cast("double").alias("mean"),
-    )
+    routes = rows.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("_rows")).select(*ROUTE)
+    measures = exact_percentiles(rows.where(F.col("lead") > 0), ROUTE, [50], with_mean=True)
+    joined = routes.join(measures, list(ROUTE), "left")
+    return joined.select(*ROUTE, F.col("pct")[0].alias("p50"), "mean")

@@ -23,6 +23,7 @@ from leadtime.operators.percentiles import (
     exact_percentiles,
     exact_rows_needed,
     fractions,
+    percentiles_of_distribution,
 )
 from leadtime.schema import (
     CHART_STATS_COLUMNS,
@@ -64,6 +65,27 @@ def _band_columns(pct: str, percents: Sequence[int], supplier_band, transfer_ban
     return days_from.cast("double"), days_to.cast("double")
 
 
+def two_grain_distribution(rows: DataFrame, keys: list[str], value: str = "lead") -> DataFrame:
+    """(group, lead) counts at the offer grain and at the route grain.
+
+    ``keys`` ends with the offer column. Each count row is emitted once for
+    its offer and once for its route (offer null, ``route_level`` 1); offer
+    rows with a null offer are dropped. Route rows are not summed again here:
+    the percentile window adds up repeated leads, so the plan keeps to the one
+    shuffle of the counts and the one of the window.
+    """
+    offer = keys[-1]
+    dist = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT))
+    grains = F.array(
+        F.struct(F.col(offer).alias("o"), F.lit(0).alias("route_level")),
+        F.struct(F.lit(None).cast("string").alias("o"), F.lit(1).alias("route_level")),
+    )
+    spread = dist.select(*keys[:-1], value, WEIGHT, F.inline(grains))
+    return spread.where((F.col("route_level") == 1) | F.col("o").isNotNull()).select(
+        *keys[:-1], F.col("o").alias(offer), "route_level", value, WEIGHT
+    )
+
+
 def two_grain_band(
     rows: DataFrame,
     supplier_band: tuple[int, int] = SUPPLIER_BAND,
@@ -73,9 +95,9 @@ def two_grain_band(
 ) -> DataFrame:
     """Band per (route, flag, Offer) and per (route, flag), stacked.
 
-    One grouping-sets aggregate computes both grains from the same rows, so
-    route rows come from raw rows (not from offer results) and the input is
-    read once. Route rows carry ``Offer = ''``; offer rows with a null Offer
+    One grouping-sets aggregate over the (group, lead) counts gives both
+    grains from the same rows, so route rows come from raw rows (not from
+    offer results) and the input is read once. Route rows carry ``Offer = ''``; offer rows with a null Offer
     are left out, while their rows still count at route level.
     """
     percents = sorted(set(supplier_band) | set(transfer_band))
@@ -88,10 +110,7 @@ def two_grain_band(
                      ).otherwise(F.percentile(v, fractions(percents)))
         agg = rows.groupingSets([keys, list(ROUTE_KEYS)], *keys).agg(pct.alias("pct"), grain)
     else:
-        dist = rows.groupBy(*keys, "lead").agg(F.count(F.lit(1)).alias(WEIGHT))
-        agg = dist.groupingSets([keys, list(ROUTE_KEYS)], *keys).agg(
-            F.percentile("lead", fractions(percents), F.col(WEIGHT)).alias("pct"), grain
-        )
+        agg = percentiles_of_distribution(two_grain_distribution(rows, keys), [*keys, "route_level"], percents)
     days_from, days_to = _band_columns("pct", percents, supplier_band, transfer_band)
     return agg.where((F.col("route_level") == 1) | F.col("Offer").isNotNull()).select(
         *ROUTE_KEYS,

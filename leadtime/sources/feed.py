@@ -52,7 +52,7 @@ def is_array_of_objects(text: Column) -> Column:
     """True when ``text`` is one JSON array whose elements are all objects."""
     elements = F.from_json(text, T.ArrayType(T.StringType()))
     all_objects = F.forall(elements, lambda e: e.isNotNull() & F.ltrim(e).startswith("{"))
-    return F.coalesce(text.rlike(_ARRAY_TEXT) & F.json_array_length(text).isNotNull() & all_objects, F.lit(False))
+    return F.coalesce(text.rlike(_ARRAY_TEXT) & all_objects, F.lit(False))
 
 
 def counted_responses(responses: DataFrame, keys: tuple[str, ...] = ("run_id", "supply_type", "page")) -> DataFrame:
@@ -65,10 +65,22 @@ def counted_responses(responses: DataFrame, keys: tuple[str, ...] = ("run_id", "
     return first.select(F.col("first.response_id").alias("response_id"))
 
 
+def parse_partitions(responses: DataFrame) -> int:
+    """Partitions to spread bodies over before parsing: the session's shuffle partitions."""
+    return int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Every response with its flag, a rejection ``reason`` (null when counted) and its cleaned text."""
+    """Every response with its flag, a rejection ``reason`` (null when counted) and its cleaned text.
+
+    Parsing a body costs far more than moving it, and a feed table is often a
+    few large files, so the responses are first hash-partitioned by
+    response_id over the shuffle partitions; the join with the winners then
+    reuses that partitioning.
+    """
     winners = counted_responses(responses).withColumn("counted", F.lit(True))
-    flagged = responses.withColumn("IsFromSupplier", supply_flag("supply_type")).join(
+    spread = responses.repartition(parse_partitions(responses), "response_id")
+    flagged = spread.withColumn("IsFromSupplier", supply_flag("supply_type")).join(
         winners, "response_id", "left"
     )
     text = strip_bom("body")
@@ -122,10 +134,17 @@ class FeedParse:
         return rejected.unionByName(bad)
 
     def materialize(self, spark, path: str) -> "FeedParse":
-        """Write the parse once (response status without bodies, checked records) and read it back."""
-        self.responses.drop("text").write.mode("errorifexists").parquet(f"{path}/responses")
-        self.checked_records.write.mode("errorifexists").parquet(f"{path}/records")
-        return FeedParse(spark.read.parquet(f"{path}/responses"), spark.read.parquet(f"{path}/records"))
+        """Write the parse once and read it back: each body is validated and parsed one time.
+
+        The response status is stored with the cleaned text of accepted bodies
+        only; the records are exploded from that stored text.
+        """
+        kept = self.responses.withColumn("text", F.when(F.col("reason").isNull(), F.col("text")))
+        kept.write.mode("errorifexists").parquet(f"{path}/responses")
+        stored = spark.read.parquet(f"{path}/responses")
+        explode_records(stored.where(F.col("reason").isNull())).write.mode("errorifexists").parquet(
+            f"{path}/records")
+        return FeedParse(stored.drop("text"), spark.read.parquet(f"{path}/records"))
 
     def run_status(self) -> DataFrame:
         """Per run: whether any counted body was rejected, and the number of valid records."""
