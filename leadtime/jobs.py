@@ -442,3 +442,16 @@ def chart_stats_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_plan_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """The feed period each run requests, given the history the runs before it left."""
     return replay.fetch_plans(_replay(spark, folder, run_folder(spark, "replay")))
+
+
+# -- further analyst tables --------------------------------------------------
+
+
+def route_lead_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly n, p50 and p90 lead time per supplier route, by the Monday of the receipt week."""
+    return explore.route_lead_trend(_history(spark, folder))
+
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and supply-type label: pages and files landed, files rejected by reason, records kept."""
+    return feed.feed_coverage(feed.parse_feed(feed_responses_table(spark, folder)))

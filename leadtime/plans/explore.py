@@ -8,12 +8,12 @@ they never clamp. All percentiles are exact and interpolated, computed from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.functions.keys import clamp_high, clamp_low, offer_key, warehouse_code
 from leadtime.functions.timestamps import lead_days
-from leadtime.operators.filters import keys_present
+from leadtime.operators.filters import keys_present, valid_route_condition
 from leadtime.operators.joins import bounded_broadcast
 from leadtime.operators.percentiles import (
     approx_percentiles,
@@ -22,7 +22,7 @@ from leadtime.operators.percentiles import (
     spread,
 )
 from leadtime.plans.reports import two_grain_distribution
-from leadtime.schema import DECILE_KEY, DECILES, SUPPLIER_BAND, TRANSFER_BAND
+from leadtime.schema import DECILE_KEY, DECILES, NIL_GUID, SUPPLIER_BAND, TRANSFER_BAND
 
 ROUTE = ("fabricator_guid", "warehouse_guid")
 
@@ -205,3 +205,26 @@ def supplier_routes_with_metrics(history: DataFrame) -> DataFrame:
     measures = exact_percentiles(rows.where(F.col("lead") > 0), ROUTE, [50], with_mean=True)
     joined = routes.join(measures, list(ROUTE), "left")
     return joined.select(*ROUTE, F.col("pct")[0].alias("p50"), "mean")
+
+
+def week_start(ts: str = "date_receipt") -> Column:
+    """Monday of the calendar week of a zone-less timestamp, as a date."""
+    day = F.to_date(F.col(ts))
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+
+
+def route_lead_trend(history: DataFrame, nil_guid: str = NIL_GUID) -> DataFrame:
+    """Weekly n, p50 and p90 lead time per supplier route, by receipt week.
+
+    The same rows as the chart (supplier rows of valid routes with a lead of a
+    day or more), grouped by route and the Monday of the receipt's week, so a
+    supplier that is getting slower shows before the 31-day band moves.
+    """
+    lead = lead_days("date_orders", "date_receipt")
+    rows = history.where(
+        (F.col("IsFromSupplier") == 1) & (lead > 0) & F.col("fabricator_guid").isNotNull()
+        & F.col("warehouse_guid").isNotNull() & valid_route_condition(nil_guid=nil_guid)
+    ).select(*ROUTE, week_start().alias("week_start"), lead.alias("lead"))
+    keys = [*ROUTE, "week_start"]
+    pct = exact_percentiles(rows, keys, [50, 90], with_count=True)
+    return pct.select(*keys, "n", F.col("pct")[0].alias("p50"), F.col("pct")[1].alias("p90"))

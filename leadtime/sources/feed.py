@@ -158,6 +158,33 @@ class FeedParse:
         ).withColumn("is_new", (F.col("bad_body") == 0) & (F.col("n_records") > 0))
 
 
+def feed_coverage(feed: FeedParse) -> DataFrame:
+    """Per run and supply-type label: what landed, what counted and what was kept.
+
+    pages = distinct pages landed; responses = files landed; duplicates,
+    unknown_label and rejected_bodies count the rejected files by reason;
+    records_kept and records_quarantined count the records of counted bodies.
+    """
+    resp = feed.responses.groupBy("run_id", "supply_type").agg(
+        F.count_distinct("page").cast("long").alias("pages"),
+        F.count(F.lit(1)).cast("long").alias("responses"),
+        F.sum((F.col("reason") == "duplicate_landing").cast("long")).alias("duplicates"),
+        F.sum((F.col("reason") == "unknown_supply_type").cast("long")).alias("unknown_label"),
+        F.sum((F.col("reason") == "not_json_array").cast("long")).alias("rejected_bodies"),
+    )
+    labels = feed.responses.select("response_id", "supply_type")
+    recs = feed.checked_records.join(labels, "response_id").groupBy("run_id", "supply_type").agg(
+        F.sum(F.col("reason").isNull().cast("long")).alias("records_kept"),
+        F.sum(F.col("reason").isNotNull().cast("long")).alias("records_quarantined"),
+    )
+    out = resp.join(recs, ["run_id", "supply_type"], "left")
+    return out.select(
+        "run_id", "supply_type", "pages", "responses",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("duplicates", "unknown_label", "rejected_bodies", "records_kept", "records_quarantined")],
+    )
+
+
 def parse_feed(responses: DataFrame) -> FeedParse:
     """Validate and parse landed feed responses."""
     classified = classify_responses(responses)

@@ -102,3 +102,18 @@ def test_feed_files(spark, scratch):
         counts[r["response_id"]] = counts.get(r["response_id"], 0) + 1
     assert counts == {1: 3, 2: 3, 3: 1, 5: 3, 7: 5, 13: 3, 14: 3}
     assert scan.records.where("response_id = 1 AND warehouse_id = '7'").count() == 1
+
+
+def test_feed_coverage(spark):
+    from leadtime.sources.feed import feed_coverage
+
+    got = {(r["run_id"], r["supply_type"]): tuple(r)[2:] for r in feed_coverage(parse_feed(_responses(spark))).collect()}
+    # pages, responses, duplicates, unknown_label, rejected_bodies, records_kept, records_quarantined
+    assert got == {
+        (10, SUPPLIER_LABEL): (2, 3, 1, 0, 0, 4, 0),
+        (10, TRANSFER_LABEL): (2, 2, 0, 0, 1, 0, 0),
+        (10, "  от поставщиков "): (1, 1, 0, 1, 0, 0, 0),
+        (11, SUPPLIER_LABEL): (5, 5, 0, 0, 4, 1, 4),
+        (11, TRANSFER_LABEL): (1, 1, 0, 0, 1, 0, 0),
+        (12, TRANSFER_LABEL): (1, 2, 1, 0, 0, 3, 0),
+    }
