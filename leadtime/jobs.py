@@ -345,9 +345,11 @@ def roll_history(spark: SparkSession, folder: str, run_id: int | None = None) ->
 def refresh_history(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """One run's refresh: validated, quarantined, rolled and stored as a new snapshot."""
     base = run_folder(spark, "refresh")
+    stored = table_path(folder, "receipt_history")
     result = history_plans.refresh_history(
-        spark, _history(spark, folder), feed_responses_table(spark, folder), _run(spark, folder, run_id),
-        store=f"{base}/history", quarantine_path=f"{base}/quarantine",
+        spark, snapshots.read_history(spark, stored), feed_responses_table(spark, folder),
+        _run(spark, folder, run_id), store=f"{base}/history", quarantine_path=f"{base}/quarantine",
+        old_layers=snapshots.layers(spark, stored),
     )
     return result.history
 
@@ -397,14 +399,16 @@ def publish_outbox(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 def weekly_service_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """One weekly run: refresh, then build and publish both reports if there was new data."""
+    stored = table_path(folder, "receipt_history")
     result = publish.weekly_service_run(
         spark,
-        _history(spark, folder),
+        snapshots.read_history(spark, stored),
         feed_responses_table(spark, folder),
         refresh_runs_table(spark, folder),
         table(spark, folder, "publish_routes"),
         _run(spark, folder, run_id),
         run_folder(spark, "weekly"),
+        history_layers=snapshots.layers(spark, stored),
     )
     return result.entries
 

@@ -1,25 +1,36 @@
 """History snapshots: every write is a new folder, and readers take the newest complete one.
 
-A snapshot store is a folder of ``snapshot-<sequence>[-<label>]`` subfolders,
-each a Parquet table. Spark's job commit writes the ``_SUCCESS`` marker after
-all data files are in place, so a snapshot without it is incomplete or still
-being written and is never read. A job that reads snapshot N writes N + 1 and
-never touches N; a failed write leaves N as the newest complete snapshot.
-
-Files inside a snapshot are sorted by receipt time, so Parquet row-group
-statistics let the 31-day report skip most of the history.
+A snapshot store is a folder of ``snapshot-<sequence>[-<label>]`` subfolders.
+A snapshot is either a Parquet table of its own, or layered: a manifest that
+lists earlier, never-changed data folders, each with the earliest receipt it
+still keeps, plus a folder with the rows the snapshot adds. The ``_SUCCESS``
+marker is written last (by Spark's job commit for a table, explicitly after
+the manifest for a layered snapshot), so a snapshot without it is incomplete
+or still being written and is never read. A job that reads snapshot N writes
+N + 1 and never touches N; a failed write leaves N as the newest complete one.
+
+Rolling a history forward only drops rows below a cutoff and appends a batch,
+so a layered snapshot stores just the batch: the weekly write grows with the
+feed, not with the history. Layers are compacted into a plain table once they
+pass ``MAX_LAYERS``. Files are sorted by receipt time, so the per-layer
+cutoff and the 31-day report both skip row groups through Parquet statistics.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 MARKER = "_SUCCESS"
+MANIFEST = "_manifest.json"
+MAX_LAYERS = 52
 _NAME = re.compile(r"^snapshot-(\d{10})(?:-([^~]+))?(?:~(\d+))?$")
 
 
@@ -67,17 +78,82 @@ def newest_complete(spark: SparkSession, store: str) -> Snapshot | None:
     return complete[-1] if complete else None
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A data folder of history rows, read from ``min_receipt`` on (all rows if None)."""
+
+    path: str
+    min_receipt: dt.datetime | None = None
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, read through the Hadoop file system (Spark's readers skip '_' files)."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def snapshot_folder(spark: SparkSession, location: str) -> str:
+    """The folder of the newest complete snapshot of a store, or ``location`` itself if it is one."""
+    snap = newest_complete(spark, location)
+    if snap is not None:
+        return snap.path
+    if list_snapshots(spark, location):
+        raise FileNotFoundError(f"no complete snapshot in {location}")
+    return location
+
+
+def layers(spark: SparkSession, location: str) -> list[Layer]:
+    """The data layers of the newest complete snapshot at ``location``."""
+    folder = snapshot_folder(spark, location)
+    if not path_exists(spark, f"{folder}/{MANIFEST}"):
+        return [Layer(folder)]
+    doc = json.loads(_read_text(spark, f"{folder}/{MANIFEST}"))
+    return [Layer(e["path"], dt.datetime.fromisoformat(e["min_receipt"]) if e["min_receipt"] else None)
+            for e in doc["layers"]]
+
+
+def read_layers(spark: SparkSession, parts: list[Layer]) -> DataFrame:
+    """History rows of a list of layers, each filtered by its earliest kept receipt."""
+    frames = []
+    for layer in parts:
+        df = spark.read.schema(HISTORY_SCHEMA).parquet(layer.path).select(*HISTORY_COLUMNS)
+        if layer.min_receipt is not None:
+            df = df.where(F.col("date_receipt") >= F.lit(layer.min_receipt).cast("timestamp_ntz"))
+        frames.append(df)
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def read_history(spark: SparkSession, location: str) -> DataFrame:
     """The newest complete snapshot of a store, under the declared history schema.
 
     A location that holds no snapshot folders is read as a single snapshot
     (a plain Parquet table of history rows).
     """
-    snap = newest_complete(spark, location)
-    path = snap.path if snap is not None else location
-    if snap is None and list_snapshots(spark, location):
-        raise FileNotFoundError(f"no complete snapshot in {location}")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    return read_layers(spark, layers(spark, location))
+
+
+def rolled_layers(parts: list[Layer], cutoff: dt.datetime | None) -> list[Layer]:
+    """The layers of a history after evicting receipts before ``cutoff``."""
+    if cutoff is None:
+        return list(parts)
+    return [Layer(p.path, cutoff if p.min_receipt is None or cutoff > p.min_receipt else p.min_receipt)
+            for p in parts]
 
 
 def snapshot_path(store: str, sequence: int, label: str | None = None) -> str:
@@ -118,3 +194,46 @@ def write_snapshot(
         .parquet(path)
     )
     return Snapshot(sequence, label, path, True)
+
+
+def _new_path(spark: SparkSession, store: str, sequence: int, label: str | None) -> tuple[str, bool]:
+    """Where a snapshot of that sequence and label goes, and whether it is already complete."""
+    base = snapshot_path(store, sequence, label)
+    attempt, path = 1, base
+    while path_exists(spark, path):
+        if path_exists(spark, f"{path}/{MARKER}"):
+            return path, True
+        attempt += 1
+        path = f"{base}~{attempt}"
+    return path, False
+
+
+def write_layered_snapshot(
+    spark: SparkSession,
+    parts: list[Layer],
+    added: DataFrame,
+    store: str,
+    label: str | None = None,
+    sequence: int | None = None,
+) -> Snapshot:
+    """A new snapshot made of ``parts`` (kept as they are) plus the rows of ``added``.
+
+    Only ``added`` is written. Past ``MAX_LAYERS`` layers the history is
+    compacted into a plain snapshot instead.
+    """
+    if len(parts) + 1 > MAX_LAYERS:
+        return write_snapshot(spark, read_layers(spark, parts).unionByName(added.select(*HISTORY_COLUMNS)),
+                              store, label, sequence)
+    if sequence is None:
+        existing = list_snapshots(spark, store)
+        sequence = (existing[-1].sequence + 1) if existing else 1
+    path, done = _new_path(spark, store, sequence, label)
+    if done:
+        return Snapshot(sequence, label, path, True)
+    added.select(*HISTORY_COLUMNS).sortWithinPartitions("date_receipt").write.mode("errorifexists").parquet(
+        f"{path}/added")
+    doc = {"layers": [{"path": p.path, "min_receipt": p.min_receipt.isoformat() if p.min_receipt else None}
+                      for p in parts] + [{"path": f"{path}/added", "min_receipt": None}]}
+    _write_text(spark, f"{path}/{MANIFEST}", json.dumps(doc))
+    _write_text(spark, f"{path}/{MARKER}", "")
+    return Snapshot(sequence, label, path, True)

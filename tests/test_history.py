@@ -96,3 +96,25 @@ def test_snapshots_newest_complete(spark, scratch):
 def test_plain_table_reads_as_single_snapshot(spark, scratch):
     _history(spark, OLD).write.parquet(f"{scratch}/plain.parquet")
     assert snapshots.read_history(spark, f"{scratch}/plain.parquet").count() == 4
+
+
+def test_layered_refresh_equals_full_rewrite(spark, scratch):
+    old = _history(spark, OLD)
+    old.write.parquet(f"{scratch}/base")
+    stored = snapshots.read_history(spark, f"{scratch}/base")
+    batch = _history(spark, ["2021-01-22T09:00:00", "2021-01-27T06:00:00"])
+    bounds = plans.roll_bounds(stored, batch)
+    parts = snapshots.rolled_layers(snapshots.layers(spark, f"{scratch}/base"), bounds.cutoff)
+    snap = snapshots.write_layered_snapshot(spark, parts, batch, f"{scratch}/store", label="run-1")
+    layered = sorted(map(tuple, snapshots.read_history(spark, f"{scratch}/store").collect()))
+    full = sorted(map(tuple, plans.roll_history(stored, batch, bounds).collect()))
+    assert layered == full and len(full) == 4
+    # A second roll stacks a layer; the earliest kept receipt only moves forward.
+    later = _history(spark, ["2021-02-03T00:00:00"])
+    b2 = plans.roll_bounds(snapshots.read_history(spark, f"{scratch}/store"), later)
+    parts2 = snapshots.rolled_layers(snapshots.layers(spark, f"{scratch}/store"), b2.cutoff)
+    snapshots.write_layered_snapshot(spark, parts2, later, f"{scratch}/store", label="run-2")
+    assert len(snapshots.layers(spark, f"{scratch}/store")) == 3
+    expected = plans.roll_history(snapshots.read_history(spark, snap.path), later, b2)
+    assert sorted(map(tuple, snapshots.read_history(spark, f"{scratch}/store").collect())) == sorted(
+        map(tuple, expected.collect()))
