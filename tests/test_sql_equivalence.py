@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each job with a SQL statement of its result gives the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def _norm(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_its_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     df = getattr(jobs, name)(spark, folder)
     got = [tuple(r) for r in df.collect()]
