@@ -208,6 +208,27 @@ def _new_path(spark: SparkSession, store: str, sequence: int, label: str | None)
     return path, False
 
 
+def write_manifest_snapshot(
+    spark: SparkSession, parts: list[Layer], store: str, label: str | None = None, sequence: int | None = None
+) -> Snapshot:
+    """A new snapshot made only of existing layers: a manifest, no data written."""
+    if sequence is None:
+        existing = list_snapshots(spark, store)
+        sequence = (existing[-1].sequence + 1) if existing else 1
+    path, done = _new_path(spark, store, sequence, label)
+    if done:
+        return Snapshot(sequence, label, path, True)
+    _write_manifest(spark, path, parts)
+    return Snapshot(sequence, label, path, True)
+
+
+def _write_manifest(spark: SparkSession, path: str, parts: list[Layer]) -> None:
+    doc = {"layers": [{"path": p.path, "min_receipt": p.min_receipt.isoformat() if p.min_receipt else None}
+                      for p in parts]}
+    _write_text(spark, f"{path}/{MANIFEST}", json.dumps(doc))
+    _write_text(spark, f"{path}/{MARKER}", "")
+
+
 def write_layered_snapshot(
     spark: SparkSession,
     parts: list[Layer],
@@ -232,8 +253,5 @@ def write_layered_snapshot(
         return Snapshot(sequence, label, path, True)
     added.select(*HISTORY_COLUMNS).sortWithinPartitions("date_receipt").write.mode("errorifexists").parquet(
         f"{path}/added")
-    doc = {"layers": [{"path": p.path, "min_receipt": p.min_receipt.isoformat() if p.min_receipt else None}
-                      for p in parts] + [{"path": f"{path}/added", "min_receipt": None}]}
-    _write_text(spark, f"{path}/{MANIFEST}", json.dumps(doc))
-    _write_text(spark, f"{path}/{MARKER}", "")
+    _write_manifest(spark, path, [*parts, Layer(f"{path}/added")])
     return Snapshot(sequence, label, path, True)

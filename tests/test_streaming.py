@@ -93,3 +93,21 @@ def test_incremental_refresh_equals_replay_and_is_idempotent(spark, folder):
     again = sorted(os.path.relpath(d, f"{root}/inc/outbox") for d, _, files in os.walk(f"{root}/inc/outbox")
                    if "_SUCCESS" in files)
     assert again == outbox
+
+
+def test_layered_run_snapshots_equal_the_histories(spark, folder):
+    from leadtime.schema import table_path
+    from leadtime.sources import snapshots
+
+    landing = _landing(spark, folder)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = snapshots.layers(spark, table_path(folder, "receipt_history"))
+    result = incremental_refresh(spark, history_table(spark, folder), landing, refresh_runs_table(spark, folder),
+                                 table(spark, folder, "publish_routes"), f"{root}/inc", max_files_per_trigger=8,
+                                 history_layers=base)
+    r = result.replay
+    for step in r.applied:
+        stored = snapshots.read_history(spark, result.snapshots[step.run_id])
+        assert _sorted(stored) == _sorted(r.history_after(step.source)), step.run_id
+        assert not os.path.isdir(os.path.join(result.snapshots[step.run_id], "added"))
+    assert _sorted(result.history) == _sorted(r.final_history())
