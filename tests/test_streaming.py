@@ -86,12 +86,12 @@ def test_incremental_refresh_equals_replay_and_is_idempotent(spark, folder):
     assert _sorted(first.history) == _sorted(expected.final_history())
     assert set(first.snapshots) == {s.run_id for s in expected.applied}
     outbox = sorted(os.path.relpath(d, f"{root}/inc/outbox") for d, _, files in os.walk(f"{root}/inc/outbox")
-                    if "_SUCCESS" in files)
+                    if os.path.basename(d).startswith("entry=") and any(f.startswith("part-") for f in files))
     assert len(outbox) == 3 * len(expected.applied)
     second = incremental_refresh(spark, *args, max_files_per_trigger=6)
     assert second.snapshots == first.snapshots
     again = sorted(os.path.relpath(d, f"{root}/inc/outbox") for d, _, files in os.walk(f"{root}/inc/outbox")
-                   if "_SUCCESS" in files)
+                   if os.path.basename(d).startswith("entry=") and any(f.startswith("part-") for f in files))
     assert again == outbox
 
 
