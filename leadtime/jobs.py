@@ -34,7 +34,7 @@ from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
 from leadtime.plans import publish, replay
-from leadtime.schema import CHART_STATS_KEY, DECILE_KEY, DELIVERY_STATS_KEY, table_path
+from leadtime.schema import CHART_STATS_KEY, DELIVERY_STATS_KEY, table_path
 from leadtime.sources import csv_history, feed, sinks, snapshots
 from leadtime.sources.storage import run_folder
 from leadtime.sources.tables import feed_responses_table, history_table, refresh_runs_table, table
