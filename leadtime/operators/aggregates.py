@@ -30,13 +30,19 @@ def count_distinct(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.agg(*[F.count_distinct(col).cast("long").alias(out) for out, col in columns.items()])
 
 
-def approx_count_distinct(df: DataFrame, columns: dict[str, str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column.
-
-    The sketches merge map-side, so the whole table reduces to one small state
-    per task. At ``rsd=0.01`` small cardinalities come out exact in practice.
+def approx_count_distinct(df: DataFrame, columns: dict[str, str], lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct non-null values per column, from mergeable HLL sketches.
+
+    Each task builds a DataSketches HLL sketch of at most ``2 ** lg_config_k``
+    registers and the sketches merge map-side, so the table reduces to one
+    small state per task. The sketch keeps exact hash lists while a column has
+    few distinct values, so counts in the thousands come out exact; at
+    ``lg_config_k=14`` larger counts are within about 1 %.
     """
-    return df.agg(*[F.approx_count_distinct(col, rsd).cast("long").alias(out) for out, col in columns.items()])
+    return df.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k)).cast("long").alias(out)
+        for out, col in columns.items()
+    ])
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
