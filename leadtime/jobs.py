@@ -425,11 +425,13 @@ def _replay(spark: SparkSession, folder: str, work: str) -> replay.Replay:
 def replay_history_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every weekly run applied in order; one row per run with what the roll-forward did.
 
-    The final history is stored as a snapshot.
+    The final history is stored as a snapshot layered on the stored history
+    and the parsed batches, so storing it writes no history data.
     """
     work = run_folder(spark, "replay")
     r = _replay(spark, folder, work)
-    snapshots.write_snapshot(spark, r.final_history(), f"{work}/history", label="final")
+    base = snapshots.layers(spark, table_path(folder, "receipt_history"))
+    snapshots.write_manifest_snapshot(spark, r.layers_after(len(r.applied), base), f"{work}/history", label="final")
     return replay.run_summary(r)
 
 
