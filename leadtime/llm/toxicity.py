@@ -18,8 +18,8 @@ FEATURES = 1 << 18
 # Labelled texts that the model is fitted to, at most; they are picked by a hash of their id.
 FITTED_TEXTS = 20_000
 FITTED_PARTS = 6
-# Chance that any term without bearing on the label enters the model.
-FALSE_TERMS = 0.01
+# Chance that a term without bearing on the label enters the model.
+FALSE_TERMS = 1e-5
 FOLDS = 5
 # Letters of a word's beginning, which inflected forms share.
 STEM = 5
@@ -46,7 +46,7 @@ def fitted(docs: DataFrame, labels: DataFrame, limit: int = FITTED_TEXTS) -> Pip
     known = known.orderBy(F.xxhash64("doc_id"), "label").limit(limit)
     # At most ``limit`` pairs of numbers, so they fit in every task.
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id")
-    chosen = UnivariateFeatureSelector(featuresCol="hashed", outputCol="features", labelCol="label", selectionMode="fwe")
+    chosen = UnivariateFeatureSelector(featuresCol="hashed", outputCol="features", labelCol="label", selectionMode="fpr")
     chosen.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_TERMS)
     machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-4, seed=7)
     sample = _hashed(texts).select("hashed", "label").repartition(FITTED_PARTS).persist()

@@ -29,9 +29,9 @@ FEATURES = 1 << 14
 # Made-up host names of a starter table for the model: unwanted sites and ordinary ones.
 UNWANTED = """
 casino-royal online-casino casino-bonus bets-today sports-bets best-bets cheap-pills-shop pills-direct diet-pills
-adult-video adult-chat adult-dating ads-server ads-network best-ads click-track track-ads track-pixel spam-links
+adult-video adult-chat adult-dating adult-shop ads-server ads-network best-ads click-track track-ads track-pixel spam-links
 spam-mail link-farm farm-links free-money free-casino free-spins free-pills win-prizes jackpot-win win-cash
-cheap-loans cheap-watches cheap-bets xxx-video x-adult adult-x spam-bots payday-loans
+cheap-loans cheap-watches cheap-bets xxx-video spam-bots payday-loans
 """
 ORDINARY = """
 citylibrary gardening schoolboard weather historymuseum university cooking traintimes opensource recipes localnews
