@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.llm import line_windows, mixing, packing, simhash, toxicity
-from leadtime.llm.common import numbered, stored
+from leadtime.llm.common import content_key, stored
 from leadtime.llm.queries import tokenizer_path
 from leadtime.sources.tables import table
 
@@ -32,20 +32,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(row, doc): each row as a struct, under a key of its whole content."""
+    return docs.select(content_key(docs).alias("row"), F.struct("*").alias("doc"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    rows = numbered(docs, "numbered-documents")
+    rows = _keyed(docs)
     groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), SHINGLE_WORDS, DIFFERING_BITS)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(first, "row", "left_semi").select("doc.*")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(first, "row").groupBy("row").agg(F.first("doc").alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix of sources takes its first word; those without words stay once."""
-    rows = numbered(docs, "numbered-documents")
+    rows = _keyed(docs)
     mix, sizes = mixing.mixed(rows.select("row", "doc.doc_id", "doc.source", "doc.text"))
     copies = mix.where("first_word = 0").select("row").union(sizes.where("size = 0").select("row")).groupBy("row").count()
-    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))).select("doc.*")
+    # Rows of the same content share a key, and their copies are counted together.
+    found = rows.join(copies, "row").groupBy("row", "count").agg(F.first("doc").alias("doc"))
+    return found.select("doc", F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,6 +39,12 @@ def numbered(docs: DataFrame, name: str, **columns: Column) -> DataFrame:
     )
 
 
+def content_key(docs: DataFrame) -> Column:
+    """A text of 128 hashed bits that only rows with the same value in every column share."""
+    parts = [part for c in docs.columns for part in (F.col(c).isNull(), F.col(c))]
+    return F.concat(F.hex(F.xxhash64(*parts)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), *parts)))
+
+
 def record_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 5000) -> Iterator[pa.RecordBatch]:
     """Tuples gathered into Arrow batches of ``size`` rows."""
     chunk: list[tuple] = []
