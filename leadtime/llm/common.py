@@ -67,7 +67,8 @@ def sum_before(df: DataFrame, key: str, order: str, value: str, name: str) -> Da
 
     ``order`` is a long spread evenly over its whole range, such as a hash. Its
     highest bits cut a key's rows into 2,048 slices whose totals are summed
-    first, so no task holds all rows of a key.
+    first, so no task holds all rows of a key. Neither side of the join that
+    adds the totals is bounded, so neither may be broadcast.
     """
     sliced = df.withColumn("_slice", F.shiftright(order, 53))
     totals = sliced.groupBy(F.col(key).alias("_k"), F.col("_slice").alias("_s")).agg(F.sum(value).alias("_total"))
@@ -76,7 +77,7 @@ def sum_before(df: DataFrame, key: str, order: str, value: str, name: str) -> Da
     within = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
-        .join(totals, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_slice") == F.col("_s")))
+        .join(totals.hint("merge"), F.col(key).eqNullSafe(F.col("_k")) & (F.col("_slice") == F.col("_s")))
         .withColumn(name, F.col("_within") + F.col("_before"))
         .drop("_slice", "_within", "_k", "_s", "_before")
     )

@@ -94,7 +94,8 @@ def mixed(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = 0, weights=WEIG
                          (begin - F.col("block") * block).alias("begin"),
                          (F.least(last + 1, (F.col("block") + 1) * block) - begin).alias("length"))
     slots = _slots(goals, block).withColumnsRenamed({"source": "s", "block": "b"})
-    mix = parts.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    # The planner takes the expanded slots for a few rows; a merge join keeps them from being broadcast.
+    mix = parts.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     words = F.least("length", F.col("words") - F.col("begin"))
     mix = mix.select("at", "source", "row", "doc_id", "first_word", words.alias("words")).where("words > 0")
     goals = goals.withColumnRenamed("source", "s")
