@@ -17,9 +17,9 @@ from leadtime.schema import LOOKBACK_DAYS
 SECONDS_PER_DAY = 86400
 
 # yyyy-MM-ddTHH:mm:ss and nothing else; the calendar check is left to the cast.
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # dd.MM.yyyy H:mm:ss or HH:mm:ss, the day-first period form.
-_PERIOD_SHAPE = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+_PERIOD_SHAPE = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -9,6 +9,8 @@ checkpoints) write below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ from leadtime.functions.timestamps import (
     shift_weeks,
 )
 from leadtime.operators import aggregates, filters, ordering
-from leadtime.operators.joins import bounded_broadcast
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
@@ -168,7 +169,7 @@ def filter_valid_routes(spark: SparkSession, folder: str) -> DataFrame:
 def filter_route(spark: SparkSession, folder: str, route_name: str = DEFAULT_ROUTE_NAME) -> DataFrame:
     """Rows of the watched route called ``route_name``."""
     watch = table(spark, folder, "route_watchlist").where(F.col("route_name") == route_name)
-    routes = bounded_broadcast(watch.select("fabricator_guid", "warehouse_guid").distinct())
+    routes = watch.select("fabricator_guid", "warehouse_guid").distinct()
     return _history(spark, folder).join(routes, ["fabricator_guid", "warehouse_guid"], "left_semi").select(
         *HISTORY_COLUMNS
     )
@@ -324,10 +325,10 @@ def sink_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_plan(spark: SparkSession, folder: str, run_id: int | None = None, gap_days: int = 1,
-               shift_weeks: int | None = None) -> DataFrame:
-    """The feed period each supply type requests for one run."""
+               shift_weeks: int | None = None, start: dt.datetime | None = None) -> DataFrame:
+    """The feed period each supply type requests for one run; with an empty history it begins at ``start``."""
     run = refresh_runs_table(spark, folder).where(F.col("run_id") == _run(spark, folder, run_id))
-    return history_plans.fetch_plan(_history(spark, folder), run, gap_days, shift_weeks)
+    return history_plans.fetch_plan(_history(spark, folder), run, gap_days, shift_weeks, start)
 
 
 def request_json(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:

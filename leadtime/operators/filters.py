@@ -46,10 +46,6 @@ def supply_type(df: DataFrame, flag: int = 1) -> DataFrame:
     return df.where(F.col("IsFromSupplier") == F.lit(flag))
 
 
-def known_supply_type(df: DataFrame) -> DataFrame:
-    return df.where(F.col("IsFromSupplier").isin(0, 1))
-
-
 def valid_route_condition(
     source: str = "fabricator_guid", destination: str = "warehouse_guid", nil_guid: str = NIL_GUID
 ) -> Column:

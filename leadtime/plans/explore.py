@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from leadtime.functions.keys import clamp_high, clamp_low, offer_key, warehouse_code
 from leadtime.functions.timestamps import lead_days
 from leadtime.operators.filters import keys_present, valid_route_condition
-from leadtime.operators.joins import bounded_broadcast
 from leadtime.operators.percentiles import (
     approx_percentiles,
     exact_percentiles,
@@ -140,7 +139,7 @@ def watched_routes(watchlist: DataFrame) -> DataFrame:
 
 def route_deciles(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The decile table for the watched routes, matched exactly as text."""
-    routes = bounded_broadcast(watched_routes(watchlist))
+    routes = watched_routes(watchlist)
     rows = history.join(routes, list(ROUTE), "left_semi")
     return route_deciles_all(rows)
 
@@ -155,7 +154,7 @@ def route_extract(history: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     A route listed under two names gives its rows under both.
     """
-    routes = bounded_broadcast(watchlist.select("route_name", *ROUTE))
+    routes = watchlist.select("route_name", *ROUTE)
     joined = history.join(routes, list(ROUTE), "inner")
     return joined.select(
         "route_name",

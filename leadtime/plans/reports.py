@@ -70,9 +70,9 @@ def two_grain_distribution(rows: DataFrame, keys: list[str], value: str = "lead"
 
     ``keys`` ends with the offer column. Each count row is emitted once for
     its offer and once for its route (offer null, ``route_level`` 1); offer
-    rows with a null offer are dropped. Route rows are not summed again here:
-    the percentile window adds up repeated leads, so the plan keeps to the one
-    shuffle of the counts and the one of the window.
+    rows with a null offer are dropped. Route rows are summed over their offers
+    before the percentile window, so that a route's group holds one row for
+    each lead however many offers it has.
     """
     offer = keys[-1]
     dist = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT))
@@ -81,9 +81,8 @@ def two_grain_distribution(rows: DataFrame, keys: list[str], value: str = "lead"
         F.struct(F.lit(None).cast("string").alias("o"), F.lit(1).alias("route_level")),
     )
     spread = dist.select(*keys[:-1], value, WEIGHT, F.inline(grains))
-    return spread.where((F.col("route_level") == 1) | F.col("o").isNotNull()).select(
-        *keys[:-1], F.col("o").alias(offer), "route_level", value, WEIGHT
-    )
+    kept = spread.where((F.col("route_level") == 1) | F.col("o").isNotNull())
+    return kept.groupBy(*keys[:-1], F.col("o").alias(offer), "route_level", value).agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def two_grain_band(
@@ -95,10 +94,9 @@ def two_grain_band(
 ) -> DataFrame:
     """Band per (route, flag, Offer) and per (route, flag), stacked.
 
-    One grouping-sets aggregate over the (group, lead) counts gives both
-    grains from the same rows, so route rows come from raw rows (not from
-    offer results) and the input is read once. Route rows carry ``Offer = ''``; offer rows with a null Offer
-    are left out, while their rows still count at route level.
+    Both grains come from the same (group, lead) counts, so the input is read
+    once. Route rows carry ``Offer = ''``; offer rows with a null Offer are
+    left out, while their rows still count at route level.
     """
     percents = sorted(set(supplier_band) | set(transfer_band))
     keys = list(ROUTE_KEYS) + ["Offer"]

@@ -21,10 +21,6 @@ SUPPLY_TYPES = ((SUPPLIER_LABEL, 1), (TRANSFER_LABEL, 0))
 # Keys of the feed request body: period start, period end, supply type.
 REQUEST_KEYS = ("НачалоПериода", "КонецПериода", "ВидПоставкиТоваров")
 
-# Text forms of timestamps: the feed's ISO form and the request's day-first form.
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-PERIOD_FORMAT = "dd.MM.yyyy HH:mm:ss"
-
 # Lookback of the band report, in days.
 LOOKBACK_DAYS = 31
 

@@ -41,10 +41,12 @@ def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
+        .option("escape", '"')
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    df = df.select(*(F.nullif(F.trim(F.col(c), F.lit(" \r")), F.lit("")).alias(c) for c in HISTORY_COLUMNS))
     is_header = F.lit(True)
     for c in HISTORY_COLUMNS:
         is_header = is_header & (F.col(c) == F.lit(c))
@@ -57,7 +59,7 @@ def clean_field(field: Column) -> Column:
     n = F.length(trimmed)
     quoted = (n >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
     inner = F.replace(trimmed.substr(F.lit(2), n - 2), F.lit('""'), F.lit('"'))
-    return F.when(n == 0, F.lit(None).cast("string")).when(quoted, inner).otherwise(trimmed)
+    return F.nullif(F.when(quoted, inner).otherwise(trimmed), F.lit(""))
 
 
 def split_line(line: Column) -> Column:

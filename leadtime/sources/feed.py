@@ -45,14 +45,22 @@ def supply_flag(label: Column | str = "supply_type") -> Column:
 def strip_bom(body: Column | str = "body") -> Column:
     """The body without one leading byte-order mark."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.when(c.startswith(_BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.when(c.startswith(_BOM), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 def is_array_of_objects(text: Column) -> Column:
-    """True when ``text`` is one JSON array whose elements are all objects."""
+    """True when ``text`` is one JSON array whose elements are all objects.
+
+    Wrapped in an array of its own, the text must parse strictly and be its
+    only element; text after the first array fails that.
+    """
     elements = F.from_json(text, T.ArrayType(T.StringType()))
     all_objects = F.forall(elements, lambda e: e.isNotNull() & F.ltrim(e).startswith("{"))
-    return F.coalesce(text.rlike(_ARRAY_TEXT) & all_objects, F.lit(False))
+    strict = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    kind = F.schema_of_variant(strict)
+    one_array = kind.startswith("ARRAY<ARRAY<OBJECT<") | (kind == "ARRAY<ARRAY<VOID>>")
+    alone = F.try_variant_get(strict, "$[1]", "variant").isNull()
+    return F.coalesce(text.rlike(_ARRAY_TEXT) & all_objects & one_array & alone, F.lit(False))
 
 
 def counted_responses(responses: DataFrame, keys: tuple[str, ...] = ("run_id", "supply_type", "page")) -> DataFrame:
@@ -217,11 +225,6 @@ def record_date_texts(responses: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(records: DataFrame) -> DataFrame:
-    """Feed records as history rows: the eleven history columns."""
-    return records.select(*HISTORY_COLUMNS)
-
-
 @dataclass
 class FeedFileScan:
     """Records of landed feed files as text, and the files that are not JSON arrays of objects."""

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from leadtime.schema import FEED_RESPONSE_SCHEMA, SUPPLIER_LABEL, TRANSFER_LABEL
-from leadtime.sources.feed import parse_feed, read_feed_files, record_date_texts
+from leadtime.sources.feed import is_array_of_objects, parse_feed, read_feed_files, record_date_texts
 
 T0 = dt.datetime(2026, 3, 2, 0, 10)
 
@@ -117,3 +117,12 @@ def test_feed_coverage(spark):
         (11, TRANSFER_LABEL): (1, 1, 0, 0, 1, 0, 0),
         (12, TRANSFER_LABEL): (1, 2, 1, 0, 0, 3, 0),
     }
+
+
+def test_only_one_strict_array_of_objects_counts(spark):
+    # Made-up bodies, deliberately malformed but for the first four.
+    good = ["[]", " [{}]\n", '[{"a": 1}, {"a": "x"}]', '[{"a": null}]']
+    bad = ['[{"a":1}][{"a":2}]', '[{"a":1}] junk ]', "[{'a':1}]", '["{x"]', '[{"a":1}],[{"a":2}]', "[null]", "[1]", "{}", ""]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    found = {r["t"]: r["ok"] for r in rows.select("t", is_array_of_objects(rows.t).alias("ok")).collect()}
+    assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)

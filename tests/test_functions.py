@@ -126,3 +126,8 @@ def test_clamps_in_order(spark):
     got = [tuple(r) for r in df.select(low.alias("low"), clamp_high("p90", low).alias("high")).collect()]
     assert got == [(7.4, 16.0), (10.0, 10.0), (5.0, 5.0), (None, None)]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_a_trailing_newline_is_no_date_and_no_code(spark):
+    row = spark.range(1).select(parse_iso(F.lit("2026-01-02T03:04:05\n")).alias("t"), warehouse_code(F.lit("7\n")).alias("c")).first()
+    assert tuple(row) == (None, None)
