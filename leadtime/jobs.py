@@ -10,6 +10,7 @@ checkpoints) write below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from leadtime.operators import aggregates, filters, ordering
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
-from leadtime.plans import publish, replay
+from leadtime.plans import publish, refetch, replay
 from leadtime.schema import CHART_STATS_KEY, DELIVERY_STATS_KEY, table_path
 from leadtime.sources import csv_history, feed, sinks, snapshots
 from leadtime.sources.storage import run_folder
@@ -47,6 +48,9 @@ DEFAULT_AS_OF = "2026-03-02 00:00:00"
 # The watched route that analysts open first.
 DEFAULT_ROUTE_NAME = "центр → склад 2"
 
+# The watched route of the supplier whose deliveries analysts extract first.
+DEFAULT_SUPPLIER_ROUTE = "основной поставщик → центр"
+
 # Zone of the second chart consumer, next to UTC.
 CHART_ZONE = "Asia/Yekaterinburg"
 
@@ -58,19 +62,26 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 # -- published reports -------------------------------------------------------
 
 
+def _written(report: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    """The rows of ``report``, computed once and stored; a JSON array file, sorted by ``key``, lies beside them."""
+    spark = report.sparkSession
+    base = run_folder(spark, name)
+    report.write.parquet(f"{base}/rows")
+    rows = spark.read.schema(report.schema).parquet(f"{base}/rows")
+    sinks.write_json_array(rows, f"{base}/json", key)
+    return rows
+
+
 def delivery_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
                    lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The band report, written as one JSON array file and read back from it."""
+    """The band report, also written as one JSON array file."""
     report = reports.delivery_stats(_history(spark, folder), as_of, lookback_days)
-    path = sinks.write_json_array(report, run_folder(spark, "delivery_stats"), DELIVERY_STATS_KEY)
-    return sinks.read_json_array(spark, path, report.schema)
+    return _written(report, "delivery_stats", DELIVERY_STATS_KEY)
 
 
 def chart_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, zone: str = "UTC") -> DataFrame:
-    """The chart report, written as one JSON array file and read back from it."""
-    report = reports.chart_stats(_history(spark, folder), as_of, zone)
-    path = sinks.write_json_array(report, run_folder(spark, "chart_stats"), CHART_STATS_KEY)
-    return sinks.read_json_array(spark, path, report.schema)
+    """The chart report, also written as one JSON array file."""
+    return _written(reports.chart_stats(_history(spark, folder), as_of, zone), "chart_stats", CHART_STATS_KEY)
 
 
 def approx_delivery_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -276,8 +287,14 @@ def period_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid delivery records of every counted feed response, tagged with their supply type."""
-    return feed.parse_feed(feed_responses_table(spark, folder)).records
+    """Valid delivery records of every counted feed response, tagged with their supply type.
+
+    The parsed feed is stored, with what was rejected in a quarantine beside it.
+    """
+    base = run_folder(spark, "feed_ingest")
+    parsed = feed.parse_feed(feed_responses_table(spark, folder)).materialize(spark, f"{base}/feed")
+    parsed.quarantine.write.parquet(f"{base}/quarantine")
+    return parsed.records
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,3 +479,25 @@ def route_lead_trend(spark: SparkSession, folder: str) -> DataFrame:
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and supply-type label: pages and files landed, files rejected by reason, records kept."""
     return feed.feed_coverage(feed.parse_feed(feed_responses_table(spark, folder)))
+
+
+def supplier_extract(spark: SparkSession, folder: str, fabricator_guid: str | None = None) -> DataFrame:
+    """All deliveries of one supplier, by default that of the first watched supplier route."""
+    if fabricator_guid is None:
+        watch = table(spark, folder, "route_watchlist").where(F.col("route_name") == DEFAULT_SUPPLIER_ROUTE)
+        suppliers = watch.select("fabricator_guid").distinct()
+    else:
+        suppliers = spark.createDataFrame([(fabricator_guid,)], "fabricator_guid string")
+    return explore.supplier_extract(_history(spark, folder), suppliers)
+
+
+def resent_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts that more than one weekly run delivered, which the history counts too often."""
+    parsed = feed.parse_feed(feed_responses_table(spark, folder))
+    parsed = parsed.materialize(spark, run_folder(spark, "resent_receipts"))
+    return refetch.resent_receipts(parsed, refresh_runs_table(spark, folder))
+
+
+def feed_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed periods to request again for runs that lost their data to rejected responses."""
+    return refetch.refetch_plan(_replay(spark, folder, run_folder(spark, "replay")))

@@ -28,10 +28,6 @@ from pyspark.sql import functions as F
 WEIGHT = "weight"
 
 
-def fractions(percents: Sequence[float]) -> Column:
-    return F.array(*[F.lit(p / 100.0) for p in percents])
-
-
 def lead_distribution(df: DataFrame, keys: Sequence[str], value: str = "lead") -> DataFrame:
     """Rows counted per (keys, value); rows with a null value drop out."""
     return (
@@ -131,19 +127,28 @@ def exact_percentiles(
                                        with_mean=with_mean, with_max=with_max)
 
 
-def exact_rows_needed(accuracy: int, tolerance: float) -> int:
-    """Smallest group size for which ``percentile_approx`` meets the rank tolerance.
+def sketched_percentiles(value: Column, percents: Sequence[float], accuracy: int = 10000,
+                         tolerance: float = 0.01) -> Column:
+    """Aggregate: an array of percentiles within ``tolerance`` in rank, for groups of every size.
 
-    ``percentile_approx`` returns an element whose rank is within ``n / accuracy``
-    of ``ceil(q * n)``; an element qualifies when its rank lies within
-    ``tolerance * (n - 1)`` of the interpolation point ``q * (n - 1)``. That
-    holds once ``tolerance * (n - 1) >= 1 + n / accuracy``. Smaller groups are
-    answered exactly, since no element may lie close enough to interpolate.
+    ``percentile_approx`` (a mergeable sketch whose size is bounded by
+    ``accuracy``) gives the group's values at evenly spaced marks. The values
+    at the two ranks around each percentile are looked up among the marks and
+    interpolated. A group of fewer rows than marks has every rank at a mark of
+    its own; in a larger one the nearest mark is off by less than the tolerance.
     """
-    slack = tolerance - 1.0 / accuracy
-    if slack <= 0:
-        raise ValueError("accuracy too low for the requested tolerance")
-    return int(math.ceil((1.0 + tolerance) / slack)) + 1
+    marks = math.ceil(2 / tolerance)
+    n = F.count(value)
+    values = F.percentile_approx(value, F.array(*(F.lit((i + 0.5) / marks) for i in range(marks))), accuracy)
+
+    def at(rank: Column) -> Column:
+        return F.get(values, F.floor((2 * rank + 1) * marks / (2 * n)).cast("int")).cast("double")
+
+    found = []
+    for p in percents:
+        low, high, part = _rank_bounds(p, n)
+        found.append(at(low) + part * (at(high) - at(low)))
+    return F.array(*found)
 
 
 def approx_percentiles(
@@ -159,21 +164,11 @@ def approx_percentiles(
     with_max: bool = False,
     name: str = "pct",
 ) -> DataFrame:
-    """Approximate percentiles per group, within ``tolerance`` in rank.
-
-    A single aggregate over the rows: ``percentile_approx`` (a mergeable
-    Greenwald-Khanna sketch whose size is bounded by ``accuracy``) answers
-    groups big enough for its guarantee; smaller groups, where the answer must
-    be interpolated, are answered exactly.
-    """
+    """Approximate percentiles per group, within ``tolerance`` in rank, from one aggregate over the rows."""
     v = F.col(value)
-    small = exact_rows_needed(accuracy, tolerance)
-    n = F.count(v)
-    approx = F.percentile_approx(v, fractions(percents), accuracy).cast("array<double>")
-    exact = F.percentile(v, fractions(percents))
-    aggs = [F.when(n >= small, approx).otherwise(exact).alias(name)]
+    aggs = [sketched_percentiles(v, percents, accuracy, tolerance).alias(name)]
     if with_count:
-        aggs.append(n.cast("long").alias("n"))
+        aggs.append(F.count(v).cast("long").alias("n"))
     if with_mean:
         aggs.append(F.avg(v).cast("double").alias("mean"))
     if with_max:

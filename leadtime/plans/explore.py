@@ -169,6 +169,22 @@ def route_extract(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def supplier_extract(history: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Every supplier delivery of ``suppliers`` (fabricator_guid), whatever its destination, dates or lead time."""
+    rows = history.where(F.col("IsFromSupplier") == 1).join(suppliers, "fabricator_guid", "left_semi")
+    return rows.select(
+        "date_receipt",
+        "date_orders",
+        "warehouse_id",
+        F.col("warehouse_guid").alias("PlacementToId"),
+        F.col("fabricator_guid").alias("PlacementFromId"),
+        "IsFromSupplier",
+        offer_key().alias("OFFER_ID"),
+        (F.col("date_receipt") - F.col("date_orders")).alias("difference"),
+        lead_days("date_orders", "date_receipt").cast("int").alias("delivery"),
+    )
+
+
 def write_route_extract(extract: DataFrame, path: str) -> str:
     """One CSV file per route name (with a header, no index), in folders ``route_name=<name>``.
 

@@ -21,9 +21,8 @@ from leadtime.operators.percentiles import (
     WEIGHT,
     approx_percentiles,
     exact_percentiles,
-    exact_rows_needed,
-    fractions,
     percentiles_of_distribution,
+    sketched_percentiles,
 )
 from leadtime.schema import (
     CHART_STATS_COLUMNS,
@@ -102,10 +101,7 @@ def two_grain_band(
     keys = list(ROUTE_KEYS) + ["Offer"]
     grain = F.grouping("Offer").alias("route_level")
     if approximate:
-        v = F.col("lead")
-        small = exact_rows_needed(accuracy, 0.01)
-        pct = F.when(F.count(v) >= small, F.percentile_approx(v, fractions(percents), accuracy).cast("array<double>")
-                     ).otherwise(F.percentile(v, fractions(percents)))
+        pct = sketched_percentiles(F.col("lead"), percents, accuracy)
         agg = rows.groupingSets([keys, list(ROUTE_KEYS)], *keys).agg(pct.alias("pct"), grain)
     else:
         agg = percentiles_of_distribution(two_grain_distribution(rows, keys), [*keys, "route_level"], percents)

@@ -241,7 +241,7 @@ def read_feed_files(spark, path: str) -> FeedFileScan:
     text; any other file, empty ones included, gives no rows and is listed in
     ``rejected`` instead of turning into an all-null row.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("response_id").cast("long").alias("response_id"),
         F.col("_metadata.file_path").alias("file_path"),
         strip_bom("value").alias("text"),

@@ -11,8 +11,8 @@ N + 1 and never touches N; a failed write leaves N as the newest complete one.
 
 Rolling a history forward only drops rows below a cutoff and appends a batch,
 so a layered snapshot stores just the batch: the weekly write grows with the
-feed, not with the history. Layers are compacted into a plain table once they
-pass ``MAX_LAYERS``. Files are sorted by receipt time, so the per-layer
+feed, not with the history, however many layers there are. ``compact`` writes
+them as one plain table when asked to. Files are sorted by receipt time, so the per-layer
 cutoff and the 31-day report both skip row groups through Parquet statistics.
 """
 
@@ -30,7 +30,6 @@ from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 MARKER = "_SUCCESS"
 MANIFEST = "_manifest.json"
-MAX_LAYERS = 52
 _NAME = re.compile(r"^snapshot-(\d{10})(?:-([^~]+))?(?:~(\d+))?$")
 
 
@@ -239,12 +238,8 @@ def write_layered_snapshot(
 ) -> Snapshot:
     """A new snapshot made of ``parts`` (kept as they are) plus the rows of ``added``.
 
-    Only ``added`` is written. Past ``MAX_LAYERS`` layers the history is
-    compacted into a plain snapshot instead.
+    Only ``added`` is written.
     """
-    if len(parts) + 1 > MAX_LAYERS:
-        return write_snapshot(spark, read_layers(spark, parts).unionByName(added.select(*HISTORY_COLUMNS)),
-                              store, label, sequence)
     if sequence is None:
         existing = list_snapshots(spark, store)
         sequence = (existing[-1].sequence + 1) if existing else 1
@@ -255,3 +250,8 @@ def write_layered_snapshot(
         f"{path}/added")
     _write_manifest(spark, path, [*parts, Layer(f"{path}/added")])
     return Snapshot(sequence, label, path, True)
+
+
+def compact(spark: SparkSession, store: str) -> Snapshot:
+    """The newest complete history of ``store`` written once more, as a plain table in a new snapshot."""
+    return write_snapshot(spark, read_history(spark, store), store, label="compacted")

@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pytest
 
-from leadtime.operators.percentiles import approx_percentiles, exact_rows_needed
+from leadtime.operators.percentiles import approx_percentiles
 from leadtime.plans import explore, reports
 from leadtime.sources.tables import history_table
 
@@ -20,20 +19,14 @@ def _within(value, leads, q):
     return lo - 1e-9 <= value <= hi + 1e-9
 
 
-def test_threshold_grows_with_tolerance():
-    assert exact_rows_needed(10000, 0.01) < exact_rows_needed(10000, 0.005)
-    with pytest.raises(ValueError):
-        exact_rows_needed(50, 0.01)
-
-
-def test_group_sizes_on_both_sides_of_the_threshold(spark):
+def test_groups_of_every_size(spark):
     rng = np.random.default_rng(7)
     rows = []
-    for g, n in enumerate([1, 2, 3, 50, 150, 5000]):
+    for g, n in enumerate([1, 2, 3, 50, 199, 200, 201, 5000]):
         rows += [(f"g{g}", int(v)) for v in rng.integers(-20, 400, size=n)]
     df = spark.createDataFrame(rows, "g string, lead int")
     got = {r["g"]: r["pct"] for r in approx_percentiles(df, ["g"], [10, 50, 90, 99]).collect()}
-    for g, n in enumerate([1, 2, 3, 50, 150, 5000]):
+    for g, n in enumerate([1, 2, 3, 50, 199, 200, 201, 5000]):
         leads = [v for k, v in rows if k == f"g{g}"]
         for q, value in zip([0.1, 0.5, 0.9, 0.99], got[f"g{g}"]):
             assert _within(value, leads, q), (g, q, value)
