@@ -69,12 +69,18 @@ def two_grain_distribution(rows: DataFrame, keys: list[str], value: str = "lead"
 
     ``keys`` ends with the offer column. Each count row is emitted once for
     its offer and once for its route (offer null, ``route_level`` 1); offer
-    rows with a null offer are dropped. Route rows are summed over their offers
-    before the percentile window, so that a route's group holds one row for
-    each lead however many offers it has.
+    rows with a null offer are dropped.
+    """
+    return stacked_grains(rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT)), keys, value)
+
+
+def stacked_grains(dist: DataFrame, keys: list[str], value: str = "lead") -> DataFrame:
+    """Counts per (``keys``, ``value``) summed at the offer grain and at the route grain.
+
+    Route rows are summed over their offers before the percentile window, so
+    that a route's group holds one row for each lead however many offers it has.
     """
     offer = keys[-1]
-    dist = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT))
     grains = F.array(
         F.struct(F.col(offer).alias("o"), F.lit(0).alias("route_level")),
         F.struct(F.lit(None).cast("string").alias("o"), F.lit(1).alias("route_level")),

@@ -73,21 +73,16 @@ def counted_responses(responses: DataFrame, keys: tuple[str, ...] = ("run_id", "
     return first.select(F.col("first.response_id").alias("response_id"))
 
 
-def parse_partitions(responses: DataFrame) -> int:
-    """Partitions to spread bodies over before parsing: the session's shuffle partitions."""
-    return int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with its flag, a rejection ``reason`` (null when counted) and its cleaned text.
 
     Parsing a body costs far more than moving it, and a feed table is often a
     few large files, so the responses are first hash-partitioned by
-    response_id over the shuffle partitions; the join with the winners then
-    reuses that partitioning.
+    response_id; the join with the winners then reuses that partitioning, and
+    adaptive execution chooses the number of partitions.
     """
     winners = counted_responses(responses).withColumn("counted", F.lit(True))
-    spread = responses.repartition(parse_partitions(responses), "response_id")
+    spread = responses.repartition("response_id")
     flagged = spread.withColumn("IsFromSupplier", supply_flag("supply_type")).join(
         winners, "response_id", "left"
     )

@@ -177,15 +177,9 @@ def write_snapshot(
     if sequence is None:
         existing = list_snapshots(spark, store)
         sequence = (existing[-1].sequence + 1) if existing else 1
-    base = snapshot_path(store, sequence, label)
-    attempt = 1
-    path = base
-    while path_exists(spark, path):
-        if path_exists(spark, f"{path}/{MARKER}"):
-            return Snapshot(sequence, label, path, True)
-        # An earlier attempt failed part-way; leave its files alone and write beside them.
-        attempt += 1
-        path = f"{base}~{attempt}"
+    path, done = free_path(spark, snapshot_path(store, sequence, label))
+    if done:
+        return Snapshot(sequence, label, path, True)
     (
         history.select(*HISTORY_COLUMNS)
         .sortWithinPartitions("date_receipt")
@@ -195,13 +189,13 @@ def write_snapshot(
     return Snapshot(sequence, label, path, True)
 
 
-def _new_path(spark: SparkSession, store: str, sequence: int, label: str | None) -> tuple[str, bool]:
-    """Where a snapshot of that sequence and label goes, and whether it is already complete."""
-    base = snapshot_path(store, sequence, label)
+def free_path(spark: SparkSession, base: str) -> tuple[str, bool]:
+    """Where to write the folder ``base``, and whether it is already complete."""
     attempt, path = 1, base
     while path_exists(spark, path):
         if path_exists(spark, f"{path}/{MARKER}"):
             return path, True
+        # An earlier attempt failed part-way; leave its files alone and write beside them.
         attempt += 1
         path = f"{base}~{attempt}"
     return path, False
@@ -214,7 +208,7 @@ def write_manifest_snapshot(
     if sequence is None:
         existing = list_snapshots(spark, store)
         sequence = (existing[-1].sequence + 1) if existing else 1
-    path, done = _new_path(spark, store, sequence, label)
+    path, done = free_path(spark, snapshot_path(store, sequence, label))
     if done:
         return Snapshot(sequence, label, path, True)
     _write_manifest(spark, path, parts)
@@ -243,7 +237,7 @@ def write_layered_snapshot(
     if sequence is None:
         existing = list_snapshots(spark, store)
         sequence = (existing[-1].sequence + 1) if existing else 1
-    path, done = _new_path(spark, store, sequence, label)
+    path, done = free_path(spark, snapshot_path(store, sequence, label))
     if done:
         return Snapshot(sequence, label, path, True)
     added.select(*HISTORY_COLUMNS).sortWithinPartitions("date_receipt").write.mode("errorifexists").parquet(

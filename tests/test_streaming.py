@@ -8,8 +8,11 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from leadtime.plans import replay
+from leadtime.schema import SUPPLIER_LABEL, TRANSFER_LABEL, table_path
+from leadtime.sources import snapshots
 from leadtime.sources.feed import parse_feed
 from leadtime.sources.tables import feed_responses_table, history_table, refresh_runs_table, table
 from leadtime.streaming import feed_stream
@@ -19,14 +22,17 @@ from leadtime.streaming.incremental import incremental_refresh
 def _landing(spark, folder: str) -> str:
     """Write each feed response as one file, timed by its landing, into a fresh folder."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
-    responses = feed_responses_table(spark, folder)
-    responses.repartition("response_id").write.partitionBy("response_id").parquet(path)
+    _land(spark, feed_responses_table(spark, folder), path)
+    return path
+
+
+def _land(spark, responses, path: str) -> None:
+    responses.repartition("response_id").write.mode("append").partitionBy("response_id").parquet(path)
     for row in responses.select("response_id", "landed_at").collect():
         sub = f"{path}/response_id={row['response_id']}"
         stamp = calendar.timegm(row["landed_at"].timetuple())
         for name in os.listdir(sub):
             os.utime(os.path.join(sub, name), (stamp, stamp))
-    return path
 
 
 def _sorted(df):
@@ -96,9 +102,6 @@ def test_incremental_refresh_equals_replay_and_is_idempotent(spark, folder):
 
 
 def test_layered_run_snapshots_equal_the_histories(spark, folder):
-    from leadtime.schema import table_path
-    from leadtime.sources import snapshots
-
     landing = _landing(spark, folder)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     base = snapshots.layers(spark, table_path(folder, "receipt_history"))
@@ -111,3 +114,42 @@ def test_layered_run_snapshots_equal_the_histories(spark, folder):
         assert _sorted(stored) == _sorted(r.history_after(step.source)), step.run_id
         assert not os.path.isdir(os.path.join(result.snapshots[step.run_id], "added"))
     assert _sorted(result.history) == _sorted(r.final_history())
+
+
+def _data_files(root: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, files in os.walk(root) for f in files if "/checkpoints/" not in d}
+
+
+def test_late_pages_and_quiet_invocations(spark, folder):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    responses, runs = feed_responses_table(spark, folder), refresh_runs_table(spark, folder)
+    base = snapshots.layers(spark, table_path(folder, "receipt_history"))
+
+    def refresh():
+        return incremental_refresh(spark, history_table(spark, folder), landing, runs,
+                                   table(spark, folder, "publish_routes"), f"{root}/inc", history_layers=base)
+
+    def expected(landed, name):
+        return replay.replay_runs(spark, history_table(spark, folder), landed, runs, f"{root}/{name}")
+
+    applied = [s.run_id for s in expected(responses, "all").applied]
+    late = responses.where(F.col("run_id") == applied[-2])
+    _land(spark, responses.where(F.col("run_id") != applied[-2]), landing)
+    refresh()
+    # A run that lands late: it and the later one are applied, on the stored history before them.
+    _land(spark, late, landing)
+    second = refresh()
+    everything = expected(responses, "everything")
+    assert [s.run_id for s in second.replay.applied] == applied[-2:]
+    assert _sorted(snapshots.read_history(spark, f"{root}/inc/history")) == _sorted(everything.final_history())
+    before = _data_files(f"{root}/inc")
+    assert refresh().replay is None
+    assert _data_files(f"{root}/inc") == before
+    # A made-up late page that is no JSON takes the last run's new data away.
+    bad = responses.where((F.col("run_id") == applied[-1]) & F.col("supply_type").isin(SUPPLIER_LABEL, TRANSFER_LABEL)).limit(1).withColumns(
+        {"response_id": F.lit(10**12), "page": F.lit(999), "body": F.lit("<html>")})
+    _land(spark, bad, landing)
+    assert applied[-1] not in refresh().snapshots
+    assert _sorted(snapshots.read_history(spark, f"{root}/inc/history")) == _sorted(
+        everything.history_after(len(applied) - 1))
