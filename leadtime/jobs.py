@@ -33,9 +33,9 @@ from leadtime.functions.timestamps import (
 )
 from leadtime.operators import aggregates, filters, ordering
 from leadtime.plans import explore, reports
-from leadtime.schema import HISTORY_COLUMNS, LOOKBACK_DAYS
+from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
-from leadtime.plans import publish, refetch, replay
+from leadtime.plans import promises, publish, refetch, replay
 from leadtime.schema import CHART_STATS_KEY, DELIVERY_STATS_KEY, table_path
 from leadtime.sources import csv_history, feed, sinks, snapshots
 from leadtime.sources.storage import run_folder
@@ -468,6 +468,20 @@ def fetch_plan_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return replay.fetch_plans(_replay(spark, folder, run_folder(spark, "replay")))
 
 
+def delivery_stats_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each published band report changed in the one before it."""
+    return promises.delivery_stats_changes(_replay(spark, folder, run_folder(spark, "replay")))
+
+
+def first_load(spark: SparkSession, folder: str, start: str = "2026-02-22 00:00:00") -> DataFrame:
+    """Every weekly run applied to an empty history, requesting from ``start``; the final history is stored."""
+    work = run_folder(spark, "first_load")
+    empty = spark.createDataFrame([], HISTORY_SCHEMA)
+    r = replay.replay_runs(spark, empty, feed_responses_table(spark, folder), refresh_runs_table(spark, folder), work)
+    snapshots.write_snapshot(spark, r.final_history(), f"{work}/history", label="final")
+    return replay.first_load(r, dt.datetime.fromisoformat(start))
+
+
 # -- further analyst tables --------------------------------------------------
 
 
@@ -476,6 +490,11 @@ def route_lead_trend(spark: SparkSession, folder: str) -> DataFrame:
     return explore.route_lead_trend(_history(spark, folder))
 
 
+def promise_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many deliveries of each route and order week kept the promise of that Monday."""
+    return promises.promise_backtest(_history(spark, folder))
+
+
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and supply-type label: pages and files landed, files rejected by reason, records kept."""
     return feed.feed_coverage(feed.parse_feed(feed_responses_table(spark, folder)))

@@ -37,11 +37,16 @@ ROUTE_KEYS = ("PlacementFromId", "PlacementToId", "IsFromSupplier")
 
 
 def band_rows(history: DataFrame, as_of, lookback_days: int = LOOKBACK_DAYS, nil_guid: str = NIL_GUID) -> DataFrame:
-    """Rows that enter the band report, renamed to report names, with lead and Offer."""
+    """Rows that enter the band report of ``as_of``."""
+    recent = F.col("date_receipt") >= window_start(as_timestamp(as_of), lookback_days)
+    return promised_rows(history.where(recent), nil_guid=nil_guid)
+
+
+def promised_rows(history: DataFrame, *carried: str, nil_guid: str = NIL_GUID) -> DataFrame:
+    """Rows that promises rest on, renamed to report names, with lead, Offer and the ``carried`` columns."""
     lead = lead_days("date_orders", "date_receipt")
     keep = (
         (lead > 0)
-        & (F.col("date_receipt") >= window_start(as_timestamp(as_of), lookback_days))
         & F.col("IsFromSupplier").isin(0, 1)
         & F.col("fabricator_guid").isNotNull()
         & F.col("warehouse_guid").isNotNull()
@@ -53,6 +58,7 @@ def band_rows(history: DataFrame, as_of, lookback_days: int = LOOKBACK_DAYS, nil
         F.col("IsFromSupplier").cast("int").alias("IsFromSupplier"),
         offer_key().alias("Offer"),
         lead.alias("lead"),
+        *carried,
     )
 
 
@@ -103,7 +109,7 @@ def two_grain_band(
     once. Route rows carry ``Offer = ''``; offer rows with a null Offer are
     left out, while their rows still count at route level.
     """
-    percents = sorted(set(supplier_band) | set(transfer_band))
+    percents = band_percents(supplier_band, transfer_band)
     keys = list(ROUTE_KEYS) + ["Offer"]
     grain = F.grouping("Offer").alias("route_level")
     if approximate:
@@ -111,9 +117,19 @@ def two_grain_band(
         agg = rows.groupingSets([keys, list(ROUTE_KEYS)], *keys).agg(pct.alias("pct"), grain)
     else:
         agg = percentiles_of_distribution(two_grain_distribution(rows, keys), [*keys, "route_level"], percents)
-    days_from, days_to = _band_columns("pct", percents, supplier_band, transfer_band)
-    return agg.where((F.col("route_level") == 1) | F.col("Offer").isNotNull()).select(
-        *ROUTE_KEYS,
+    return band_of_percentiles(agg, supplier_band=supplier_band, transfer_band=transfer_band)
+
+
+def band_percents(supplier_band=SUPPLIER_BAND, transfer_band=TRANSFER_BAND) -> list[int]:
+    """The percentiles that the bands of both supply types need."""
+    return sorted(set(supplier_band) | set(transfer_band))
+
+
+def band_of_percentiles(found: DataFrame, *keys: str, supplier_band=SUPPLIER_BAND, transfer_band=TRANSFER_BAND) -> DataFrame:
+    """Report rows, led by ``keys``, from both grains' ``band_percents`` in column pct."""
+    days_from, days_to = _band_columns("pct", band_percents(supplier_band, transfer_band), supplier_band, transfer_band)
+    return found.where((F.col("route_level") == 1) | F.col("Offer").isNotNull()).select(
+        *keys, *ROUTE_KEYS,
         F.when(F.col("route_level") == 1, F.lit("")).otherwise(F.col("Offer")).alias("Offer"),
         days_to.alias("DaysTo"),
         days_from.alias("DaysFrom"),
