@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,11 @@ from leadtime.sources.storage import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder of the shared storage and read back.
 

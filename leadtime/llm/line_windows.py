@@ -1,54 +1,90 @@
 """Removal of passages that documents repeat line by line.
 
-Every three consecutive lines of a text form a window. A window that occurred
-before, in a document of a lower id or further up in the same one, marks the
-lines it covers; overlapping windows so mark whole passages, which go.
+Lines are cut into pieces of up to 16 words, counted from the line's start, and
+every three consecutive pieces of a text form a window, be they three short
+lines or one long one. A window that occurred before, in a document of a lower
+id or further up in the same one, marks the pieces it covers; overlapping
+windows so mark whole passages, which go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.common import numbered
+from leadtime.llm.common import numbered, once, stored
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# Up to 16 words with the spaces around them.
+PIECE = r"\s*+(?:\S++\s*+){1,16}"
 
 
-def repeated_lines(lines: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """(row, covered): places of the lines that repeated windows cover.
+def pieces(lines: Column) -> Column:
+    """The pieces of all ``lines`` in order, each with the place of its line; a line without words is one piece."""
 
-    ``lines`` has row, doc_id and lines (an array of texts); outer spaces do
+    def of_line(line: Column, place: Column) -> Column:
+        cut = F.when(line.rlike(r"\S"), F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))
+        return F.transform(cut, lambda piece: F.struct(place.alias("line"), piece.alias("text")))
+
+    return F.flatten(F.transform(lines, of_line))
+
+
+def repeated_pieces(texts: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
+    """(row, covered): places of the pieces that repeated windows cover.
+
+    ``texts`` has row, doc_id and pieces (an array of texts); outer spaces do
     not count, and places start at 0.
     """
-    hashes = lines.select("row", "doc_id", F.transform("lines", lambda x: F.md5(F.trim(x))).alias("h"))
+    hashes = texts.select("row", "doc_id", F.transform("pieces", lambda x: F.md5(F.trim(x))).alias("h"))
     starts = F.sequence(F.lit(0), F.size("h") - width)
-    windows = hashes.where(F.size("h") >= width).select("row", "doc_id", F.posexplode(
-        F.transform(starts, lambda i: F.unhex(F.md5(F.array_join(F.slice("h", i + 1, width), ""))))).alias("at", "window"))
+
+    def window(i: Column) -> Column:
+        run = F.slice("h", i + 1, width)
+        return F.struct(F.xxhash64(run).alias("a"), F.xxhash64(F.lit(1), run).alias("b"))
+
+    windows = hashes.where(F.size("h") >= width).select(
+        "row", "doc_id", F.posexplode(F.transform(starts, window)).alias("at", "window")).select("row", "doc_id", "at", "window.*")
+    # Most windows occur once. Counts by half of the hash sort them out before the places are compared.
+    often = windows.groupBy(F.col("a").alias("k")).count().where("count > 1").select("k")
+    windows = stored(windows.join(often, F.col("a") == F.col("k"), "left_semi"), "repeated-windows")
     here = F.struct(F.col("doc_id"), F.col("row"), F.col("at"))
-    first = windows.groupBy(F.col("window").alias("w")).agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first, F.col("window") == F.col("w")).where(
+    first = windows.groupBy(F.col("a").alias("c"), F.col("b").alias("d")).agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first, (F.col("a") == F.col("c")) & (F.col("b") == F.col("d"))).where(
         (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
     places = F.collect_set("at")
     return later.groupBy("row").agg(places.alias("starts")).select(
         "row", F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + width - 1)))).alias("covered"))
 
 
-def without_repeats(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` without the lines of passages that occurred before; adds n_lines and n_removed.
+def _joined(kept: Column) -> Column:
+    """The text of the ``kept`` pieces, with a line feed wherever the line changes."""
+
+    def with_break(piece: Column, i: Column) -> Column:
+        return F.concat(F.when(F.get(kept, i - 1)["line"] != piece["line"], "\n").otherwise(""), piece["text"])
+
+    return F.array_join(F.transform(kept, with_break), "")
+
+
+def without_repeats(docs: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
+    """``docs`` without the passages that occurred before; adds n_lines and n_removed, the lines that went whole.
 
-    A text of fewer than ``width`` lines stays as it is, and so do null texts.
-    A document that loses every line keeps an empty text. Repeated rows count
-    as later occurrences. All columns of ``docs`` return, but for older ones
-    named n_lines and n_removed.
+    Of a long line only the repeated pieces go. A text of fewer than ``width``
+    pieces stays as it is, and so do null texts. A document that loses every
+    line keeps an empty text. Repeated rows count as later occurrences. All
+    columns of ``docs`` return, but for older ones named n_lines and n_removed.
     """
     docs = docs.drop("n_lines", "n_removed")
     rows = numbered(docs, "numbered-documents")
-    split = F.split(F.col("doc.text").cast("string"), "\n")
-    found = repeated_lines(rows.select("row", "doc.doc_id", split.alias("lines")), width)
+    whole = F.col("doc.text").cast("string")
+    split = F.split(whole, "\n")
+    found = repeated_pieces(rows.select("row", "doc.doc_id", pieces(split)["text"].alias("pieces")), width)
     joined = rows.join(found.withColumnRenamed("row", "r"), F.col("row") == F.col("r"), "left")
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("covered", i)), "\n")
-    text = F.when(F.col("covered").isNull(), F.col("doc.text").cast("string")).otherwise(kept)
-    return joined.select(
+    kept = once(pieces(split), lambda every: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("covered")), lambda i: F.get(every, i)))
+    result = once(kept, lambda left: F.struct(
+        _joined(left).alias("text"), (F.size(split) - F.size(F.array_distinct(left["line"]))).alias("n_removed")))
+    cleaned = joined.withColumn("cleaned", F.when(F.col("covered").isNotNull(), result))
+    text = F.when(F.col("covered").isNull(), whole).otherwise(F.col("cleaned.text"))
+    return cleaned.select(
         *(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns),
-        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed"))
+        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce("cleaned.n_removed", F.lit(0)).alias("n_removed"))

@@ -9,12 +9,12 @@ anchors with the smallest hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from leadtime.llm.common import once
+
 # Words, long ones in parts; each character of scripts written without spaces.
 TOKEN = (r"[\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
          r"|[^\s\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{1,8}")
@@ -22,11 +22,6 @@ RUN = 3
 ANCHORS = 64
 
 
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def anchors(text: Column) -> Column:
     """Hashes of the text's closed syncmers in their order; a text of fewer tokens has one for all of them."""
 
@@ -40,7 +35,7 @@ def anchors(text: Column) -> Column:
             F.array().cast("array<bigint>"))
 
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
-    return _once(F.transform(tokens, lambda t: F.xxhash64(t)), of_hashes)
+    return once(F.transform(tokens, lambda t: F.xxhash64(t)), of_hashes)
 
 
 def fingerprint(text: Column) -> Column:

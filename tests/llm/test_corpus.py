@@ -115,6 +115,17 @@ def test_repeated_line_windows_go(spark):
         {(1, rows[0][1]): 1, (2, "x\ny"): 1, (3, "b\nc"): 1, (4, None): 1, (5, "q"): 1, (6, ""): 2})
 
 
+def test_repeated_long_lines_go(spark):
+    # Made-up lines of numbered words; the second text repeats a long line, the third its beginning, the fourth two lines.
+    long, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    start = " ".join(long.split()[:48])
+    two = " ".join(f"c{i}" for i in range(20)) + "\n" + " ".join(f"d{i}" for i in range(20))
+    rows = [(1, f"{long}\n{two}"), (2, long), (3, f"top\n{start} {other}\n\nend"), (4, f"{two}\nnew"), (5, " ".join(long.split()[:32]))]
+    found = line_windows.without_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in found} == {
+        1: (rows[0][1], 3, 0), 2: ("", 1, 1), 3: (f"top\n{other}\n\nend", 4, 0), 4: ("new", 3, 2), 5: (rows[4][1], 1, 0)}
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # Made-up texts; the word "zorg" stands for an insult.
     rng = random.Random(1)
