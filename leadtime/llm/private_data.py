@@ -141,7 +141,7 @@ def undisguise(text: str) -> tuple[str, np.ndarray] | None:
 
 
 def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Spans as written, and those with the disguised ones that overlap none of them, both in order."""
+    """Spans as written, and those with the disguised ones that reach beyond them, both in order."""
     plain = find_plain(text)
     if (clear := undisguise(text)) is None:
         return plain, plain
@@ -149,11 +149,13 @@ def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int
     spans = set(plain)
     taken = sorted((start, end) for _, start, end in plain)
     starts = np.array([s for s, _ in taken], np.int64)
+    # The furthest end of the spans up to each one.
+    reach = np.maximum.accumulate(np.array([e for _, e in taken], np.int64))
     for kind, start, end in find_plain(clear_text):
         # The span ends where the character after its last one begins.
         start, end = int(places[start]), int(places[end])
-        i = int(np.searchsorted(starts, end))
-        if not any(e > start for _, e in taken[max(0, i - len(KINDS)) : i]):
+        i = int(np.searchsorted(starts, start, "right"))
+        if i == 0 or reach[i - 1] < end:
             spans.add((kind, start, end))
     return plain, sorted(spans)
 

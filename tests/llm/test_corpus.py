@@ -93,7 +93,10 @@ def test_curve_steps_to_neighbouring_cells(monkeypatch):
     ("é +1 (555) 010-2030.", ["+1 (555) 010-2030"], ["+1 (555) 010-2030"]),
     ("bob [at] example [dot] org", [], ["bob [at] example [dot] org"]),
     ("ann.7 at mail.example.com", [], ["ann.7 at mail.example.com"]),
-    ("jоhn@example.com", ["hn@example.com"], ["hn@example.com"]),
+    ("jоhn@example.com", ["hn@example.com"], ["jоhn@example.com", "hn@example.com"]),
+    ("ann [dot] lee@example.com", ["lee@example.com"], ["ann [dot] lee@example.com", "lee@example.com"]),
+    ("ann@example.com [dot] au, bob@example.com", ["ann@example.com", "bob@example.com"],
+     ["ann@example.com", "ann@example.com [dot] au", "bob@example.com"]),
     ("plus one five five five zero one zero two", [], ["plus one five five five zero one zero two"]),
     ("we met at noon dot", [], []),
 ])
