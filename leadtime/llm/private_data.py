@@ -40,6 +40,7 @@ _NAME = "|".join(DIGIT_NAMES)
 # Runs of spelled digits stand for a number only when long, alone or among written digits.
 _SPELLED = re.compile(rf"(?i)(?<!\w)(plus |\+ )?(?:(?:{_NAME}|[0-9]+)[ .,-]{{1,2}}){{3,}}(?:{_NAME}|[0-9]+)(?!\w)")
 _ONE_NAME = re.compile(rf"(?i)(?<![A-Za-z])(?:{_NAME})(?![A-Za-z])")
+_GAP = re.compile(r"[ .,-]{1,2}")
 _LINK = r"\s?[\[({{<]\s?{0}\s?[\])}}>]\s?"
 _AT = re.compile(r"(?i)" + _LINK.format("at"))
 _DOT = re.compile(r"(?i)" + _LINK.format("dot"))
@@ -116,8 +117,13 @@ def _disguises(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _SPELLED.finditer(text):
         if m[1]:
             yield *m.span(1), "+"
-        for d in _ONE_NAME.finditer(text, *m.span()):
+        names = list(_ONE_NAME.finditer(text, *m.span()))
+        for d in names:
             yield *d.span(), DIGIT_NAMES[d[0].lower()]
+        # Cards and phones allow one space between digits; the dots of an IP address stay.
+        gaps = list(_GAP.finditer(text, m.end(1) if m[1] else m.start(), m.end())) if names else []
+        if [g[0] for g in gaps] != ["."] * 3:
+            yield from ((*g.span(), " ") for g in gaps if g[0] not in (" ", "-"))
 
 
 def undisguise(text: str) -> tuple[str, np.ndarray] | None:

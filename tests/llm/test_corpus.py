@@ -98,6 +98,8 @@ def test_curve_steps_to_neighbouring_cells(monkeypatch):
     ("ann@example.com [dot] au, bob@example.com", ["ann@example.com", "bob@example.com"],
      ["ann@example.com", "ann@example.com [dot] au", "bob@example.com"]),
     ("plus one five five five zero one zero two", [], ["plus one five five five zero one zero two"]),
+    ("four, one, one, one, " + "one, " * 11 + "one", [], ["four, one, one, one, " + "one, " * 11 + "one"]),
+    ("host 10.0.0.one, then", [], ["10.0.0.one"]),
     ("we met at noon dot", [], []),
 ])
 def test_private_data(text, plain, every):
