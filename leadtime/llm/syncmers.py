@@ -23,16 +23,17 @@ ANCHORS = 64
 
 
 def anchors(text: Column) -> Column:
-    """Hashes of the text's closed syncmers in their order; a text of fewer tokens has one for all of them."""
+    """Hashes of the text's closed syncmers in their order; a text without any has one for all its tokens."""
 
     def of_hashes(h: Column) -> Column:
         def anchor(i: Column) -> Column:
             first, middle, last = (F.get(h, i + k) for k in range(RUN))
             return F.when(F.least(first, last) <= middle, F.xxhash64(first, middle, last))
 
+        none = F.array().cast("array<bigint>")
         runs = F.transform(F.sequence(F.lit(0), F.size(h) - RUN), anchor)
-        return F.when(F.size(h) >= RUN, F.array_compact(runs)).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(
-            F.array().cast("array<bigint>"))
+        found = F.when(F.size(h) >= RUN, F.array_compact(runs)).otherwise(none)
+        return once(found, lambda f: F.when((F.size(f) == 0) & (F.size(h) > 0), F.array(F.xxhash64(h))).otherwise(f))
 
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
     return once(F.transform(tokens, lambda t: F.xxhash64(t)), of_hashes)

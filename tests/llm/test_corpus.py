@@ -236,6 +236,13 @@ def test_syncmers(docs, texts):
         assert pairs == dict(zip(ids, ids[1:] + ids[:1], strict=True))
 
 
+def test_short_texts_have_own_fingerprints(spark):
+    # Made-up texts of three tokens; in some, the middle one has the smallest hash.
+    rows = [(i, f"a{i} b{i} c{i}") for i in range(30)]
+    found = syncmers.fingerprinted(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert len({tuple(r["fingerprint"]) for r in found} - {()}) == 30
+
+
 def test_tables_without_rows(spark, docs):
     none = docs.where("false")
     for df in (packing.packed(none, BYTES), private_data.private_spans(none), line_windows.without_repeats(none),
