@@ -83,7 +83,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document."""
-    docs = table(spark, folder, "documents").withColumn("row", F.col("doc_id"))
+    docs = table(spark, folder, "documents").withColumn("row", F.monotonically_increasing_id())
     mix, sizes = mixing.mixed(docs)
     taken = mix.select("row", F.col("words").alias("taken"))
     every = sizes.select("row", F.struct("doc_id", "size", "source_size", "target").alias("doc"), F.lit(0).alias("taken"))

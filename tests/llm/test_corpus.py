@@ -21,6 +21,7 @@ from leadtime.llm import (
     packing,
     private_data,
     quality,
+    queries,
     simhash,
     syncmers,
     token_counts,
@@ -225,6 +226,13 @@ def test_mix_meets_its_targets(docs):
     assert sum(t for t, _, _ in by_source.values()) == pytest.approx(1.5 * sum(s for _, s, _ in by_source.values()))
 
 
+def test_mix_returns_every_row(spark, docs, scratch):
+    docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = queries.source_mix(spark, scratch).collect()
+    assert Counter(r["doc_id"] for r in found) == Counter(r["doc_id"] for r in docs.collect())
+    assert all(r["taken"] <= 2 * r["size"] for r in found)
+
+
 def test_syncmers(docs, texts):
     found = _by_id(syncmers.fingerprinted(docs), texts)
     assert found[0]["fingerprint"] == found[40]["fingerprint"] != found[1]["fingerprint"]
