@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.llm import (
+    fill_middle,
+    licenses,
     line_windows,
     mixing,
     packing,
@@ -18,6 +20,7 @@ from leadtime.llm import (
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from leadtime.sources.tables import table
 
@@ -111,3 +114,25 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         syncmers.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         syncmers.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened coordinates of every embedding."""
+    return whitening.whitened(table(spark, folder, "embeddings"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or carries a notice of."""
+    found = licenses.license_scan(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("named", "noticed")), ",").alias("labels"), "score")
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as an example for filling in its middle, with digests of the example and of the text behind it."""
+    found = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
