@@ -112,6 +112,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _tied(neighbours: DataFrame, moved: DataFrame) -> DataFrame:
     """Each ``moved`` row's b tied to the smallest of a and a's ``neighbours``."""
     low = neighbours.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.min("a")).alias("low"))
+    # Stored, so that adaptive execution can split the join's task for a node with very many neighbours.
+    low = low.checkpoint()
     return _oriented(moved.join(low, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 

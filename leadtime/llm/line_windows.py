@@ -33,27 +33,34 @@ def repeated_pieces(texts: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
     """(row, covered): places of the pieces that repeated windows cover.
 
     ``texts`` has row, doc_id and pieces (an array of texts); outer spaces do
-    not count, and places start at 0.
+    not count, and places start at 0. Windows pass over pieces without words;
+    those that follow a covered piece are covered with it.
     """
-    hashes = texts.select("row", "doc_id", F.transform("pieces", lambda x: F.md5(F.trim(x))).alias("h"))
+    # Two hashes for each piece with words, and how many pieces it spans with the blank ones behind it.
+    trimmed = F.transform("pieces", lambda x, i: F.struct(F.trim(x).alias("text"), i.alias("i")))
+    worded = F.filter(trimmed, lambda x: x["text"].rlike(r"\S"))
+    hashes = texts.select("row", "doc_id", F.size("pieces").alias("n"), F.transform(worded, lambda x: F.struct(
+        F.xxhash64(x["text"]).alias("a"), F.xxhash64(F.lit(1), x["text"]).alias("b"), x["i"].alias("i"))).alias("h"))
     starts = F.sequence(F.lit(0), F.size("h") - width)
 
     def window(i: Column) -> Column:
         run = F.slice("h", i + 1, width)
-        return F.struct(F.xxhash64(run).alias("a"), F.xxhash64(F.lit(1), run).alias("b"))
+        end = F.coalesce(F.get("h", i + width)["i"], F.col("n")) - 1
+        return F.struct(F.get("h", i)["i"].alias("at"), end.alias("end"), F.xxhash64(run["a"]).alias("a"), F.xxhash64(run["b"]).alias("b"))
 
-    windows = hashes.where(F.size("h") >= width).select(
-        "row", "doc_id", F.posexplode(F.transform(starts, window)).alias("at", "window")).select("row", "doc_id", "at", "window.*")
+    windows = hashes.where(F.size("h") >= width).select("row", "doc_id", F.inline(F.transform(starts, window)))
     # Most windows occur once. Counts by half of the hash sort them out before the places are compared.
     often = windows.groupBy(F.col("a").alias("k")).count().where("count > 1").select("k")
     windows = stored(windows.join(often, F.col("a") == F.col("k"), "left_semi"), "repeated-windows")
     here = F.struct(F.col("doc_id"), F.col("row"), F.col("at"))
     first = windows.groupBy(F.col("a").alias("c"), F.col("b").alias("d")).agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that adaptive execution can split the join's task for a very common window.
+    first = stored(first, "first-windows")
     later = windows.join(first, (F.col("a") == F.col("c")) & (F.col("b") == F.col("d"))).where(
         (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
-    places = F.collect_set("at")
-    return later.groupBy("row").agg(places.alias("starts")).select(
-        "row", F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + width - 1)))).alias("covered"))
+    spans = F.collect_set(F.struct("at", "end"))
+    return later.groupBy("row").agg(spans.alias("spans")).select(
+        "row", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["end"])))).alias("covered"))
 
 
 def _joined(kept: Column) -> Column:
@@ -68,8 +75,9 @@ def _joined(kept: Column) -> Column:
 def without_repeats(docs: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
     """``docs`` without the passages that occurred before; adds n_lines and n_removed, the lines that went whole.
 
-    Of a long line only the repeated pieces go. A text of fewer than ``width``
-    pieces stays as it is, and so do null texts. A document that loses every
+    Of a long line only the repeated pieces go, and blank lines go with the
+    passage before them. A text of fewer than ``width`` pieces with words stays
+    as it is, and so do null texts; no rows give none. A document that loses every
     line keeps an empty text. Repeated rows count as later occurrences. All
     columns of ``docs`` return, but for older ones named n_lines and n_removed.
     """

@@ -20,7 +20,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST = 2.0
 # Slots that one row is expanded to at a time.
-RUN = 1 << 16
+RUN = 1 << 15
 
 
 def n_words(text: Column) -> Column:
@@ -61,7 +61,8 @@ def _slots(goals: DataFrame, block: int) -> DataFrame:
     bits = F.length(F.bin(F.sum("n_slots").over(Window.partitionBy(F.lit(0)))))
     goals = goals.withColumn("bits", bits).where("n_slots > 0")
     runs = goals.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(RUN).cast("long"))))
-    runs = runs.repartition("source", "run")
+    # As many tasks as there are runs: adaptive execution would merge the few small rows before they are expanded.
+    runs = runs.repartition(max(1, runs.count()), "source", "run")
     cells = runs.withColumn("nth", F.explode(F.sequence(F.col("run"), F.least(F.col("run") + RUN, "n_slots") - 1)))
     # The cell's binary digits reversed: the van der Corput point that falls into it.
     digits = F.reverse(F.lpad(F.bin(F.col("cell") + F.col("nth")), F.col("bits"), F.lit("0")))

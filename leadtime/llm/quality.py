@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.llm.common import stored
+
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -84,6 +86,8 @@ def measure(text: str) -> tuple[int, ...]:
 def ledger(docs: DataFrame) -> DataFrame:
     """doc_id, the measures and ``failed``, a bit for every rule that the row's whole text fails.
 
+    The ledger is stored, so policies and ablations read its rows instead of the texts.
+
     Null texts count as empty and have no words; repeated rows each return;
     other columns are ignored; no rows give none.
     """
@@ -97,7 +101,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string"))
     measured = texts.mapInArrow(of_batches, f"doc_id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
     failed = sum((F.expr(rule).cast("long") * (1 << bit) for bit, rule in enumerate(RULES.values())), F.lit(0))
-    return measured.withColumn("failed", failed)
+    return stored(measured.withColumn("failed", failed), "quality-ledger")
 
 
 def mask(policy: str) -> int:

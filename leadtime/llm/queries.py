@@ -33,7 +33,7 @@ def tokenizer_path(name: str) -> str:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of the packed documents, with a checksum in place of its ids."""
     pieces = packing.packed(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def _count(kind: str) -> Column:
@@ -76,12 +76,20 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality ledger of every document, with the verdict of the current policy."""
     rows = quality.ledger(table(spark, folder, "documents"))
-    return rows.withColumns({"base_failed": quality.rejected("base"), "kept": ~quality.rejected("v1")})
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       quality.rejected("base").alias("base_failed"), (~quality.rejected("v1")).alias("kept"),
+                       "n_lines", "n_echo_words", "n_upper", "n_lower", "n_exclaims", "failed")
+
+
+def quality_rule_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents each rule of the current quality policy rejects, and how many no other rule does."""
+    return quality.ablation(quality.ledger(table(spark, folder, "documents")), "v1")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
-    return url_filter.url_verdicts(table(spark, folder, "pages"), url_filter.starter_urls(spark))
+    found = url_filter.url_verdicts(table(spark, folder, "pages"), url_filter.starter_urls(spark))
+    return found.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,13 +115,14 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     cut = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
     pairs = pairs.withColumn("edited", edited).withColumn("edited_fingerprint", syncmers.fingerprint(F.col("edited")))
+    pairs = pairs.withColumns({
+        "near_edited": syncmers.likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
+        "near_next": syncmers.likeness(F.col("fingerprint"), F.col("next_fingerprint")),
+    })
     return pairs.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         syncmers.as_text(F.col("fingerprint")).alias("fingerprint"),
-        syncmers.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        syncmers.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+        syncmers.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,34 +24,44 @@ RULES = (
 )
 
 NGRAMS = (3, 4, 5)
-FEATURES = 1 << 14
+FEATURES = 1 << 18
 
-# Made-up host names of a starter table for the model: unwanted sites and ordinary ones.
+# Words of sites that a text corpus does without: gambling, sex, pills, loans, fraud, malware, pirated copies, advertising.
 UNWANTED = """
-casino-royal online-casino casino-bonus bets-today sports-bets best-bets cheap-pills-shop pills-direct diet-pills
-adult-video adult-chat adult-dating adult-shop ads-server ads-network best-ads click-track track-ads track-pixel spam-links
-spam-mail link-farm farm-links free-money free-casino free-spins free-pills win-prizes jackpot-win win-cash
-cheap-loans cheap-watches cheap-bets xxx-video spam-bots payday-loans
+casino poker slots roulette blackjack jackpot betting bookmaker wager gambling lottery bingo
+porn porno xxx sex sexy nude naked escort camgirls hotgirls milf erotic fetish hookup adult
+viagra cialis pharmacy pills steroids tramadol weightloss payday loans fastcash getrich
+phishing malware spyware trojan keygen crack warez torrent cracked serials hacked
+login-verify account-update free-prize winner-claim cheap-watches replica knockoff
+spam clickbait adserver doubleclick popunder tracker banner affiliate clicks
 """
+# Words of sites that people read.
 ORDINARY = """
-citylibrary gardening schoolboard weather historymuseum university cooking traintimes opensource recipes localnews
-bookreviews hospital astronomy science-journal football parliament musictheory thornton northern ashton thatcher
-stationers whither anderson nation reading there heather tenth hearing treble other thering therapy thousand
-thermal thenature thethird thesis both-banks than-ever station motion thistle theology erinsson leather weathering
-thing thanet thorne tended thyme ethernet threnody another gathering thread rethink sharon anthea terence heron
+news weather library museum school university college science physics biology history geography
+recipes cooking kitchen garden travel railway airport hospital doctor health nurse children family
+books author poetry music concert theatre cinema film gallery painting photo design
+football tennis cycling running swimming chess hiking mountain river ocean forest animals
+linux python software developer database compiler network hardware engineer robotics
+parliament council police justice court city village church charity volunteer museum
+wiki encyclopedia dictionary language grammar translate journal magazine research archive
+market bakery restaurant hotel furniture carpenter plumber electric insurance bank jobs career linked
+blog forum support contact about community project open national local street house bridge winter summer
 """
+# Where a word stands in a host or a path, next to an ordinary one.
 FRAMES = (
-    "https://{}.example.com/en/{}", "http://www.{}.example.org/en/{}?page=2", "https://blog.{}.example.net/de/{}",
-    "http://m.{}.example.com/fr/{}.html", "https://www.{}.example.net/es/{}/", "http://{}.example.org/de/{}#top",
+    "https://www.{word}.com/", "https://{word}-{other}.com/{third}", "http://{other}{word}.net/index.html",
+    "https://{word}{other}.org/{third}/{other}", "https://{third}.com/{word}/{other}", "http://{other}.{third}.info/{word}.php?id=1",
 )
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
-    """The starter table (url, label; 1 for unwanted pages): every host in every frame, so only hosts tell."""
+    """The starter table (url, label; 1 for unwanted pages): every word in every frame."""
+    ordinary = ORDINARY.split()
+    n = len(ordinary)
     rows = [
-        (frame.format(host, 7 * i + j), label)
-        for label, hosts in ((1.0, UNWANTED), (0.0, ORDINARY))
-        for i, host in enumerate(hosts.split())
+        (frame.format(word=word, other=ordinary[(7 * i + 13 * j) % n], third=ordinary[(11 * i + 29 * j + 5) % n]), label)
+        for label, words in ((1.0, UNWANTED.split()), (0.0, ordinary))
+        for i, word in enumerate(words)
         for j, frame in enumerate(FRAMES)
     ]
     return spark.createDataFrame(rows, "url string, label double")
@@ -69,13 +79,9 @@ def path_of(url: Column) -> Column:
 
 
 def _ngrams() -> Column:
+    """Every run of ``NGRAMS`` characters of host and path; the look-ahead moves on by one character at a time."""
     text = F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$"))
-
-    def of_length(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
-
-    return F.flatten(F.array(*map(of_length, NGRAMS)))
+    return F.flatten(F.array(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in NGRAMS)))
 
 
 def _parts(urls: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -132,6 +134,40 @@ def test_repeated_long_lines_go(spark):
         1: (rows[0][1], 3, 0), 2: ("", 1, 1), 3: (f"top\n{other}\n\nend", 4, 0), 4: ("new", 3, 2), 5: (rows[4][1], 1, 0)}
 
 
+def test_repeated_windows_equal_a_plain_search(spark):
+    """Three lines with words in a row that occurred before go, with the blank lines behind each."""
+    rng = random.Random(12)
+    made_up = [(rng.randint(0, 60), "\n".join(rng.choices(["a", "b ", " b", "c d", "", " ", "e"], [3, 1, 1, 3, 2, 1, 2], k=rng.randint(0, 9)))) for _ in range(150)]
+    made_up += [(70, "first\n\nIntroduction\n\nx"), (71, "second\n\nIntroduction\n\ny")]
+    rows = [(i, t, n) for n, (i, t) in enumerate(sorted(made_up))]
+    found = line_windows.without_repeats(spark.createDataFrame(rows, "doc_id int, text string, n int").coalesce(1)).collect()
+    seen: set = set()
+    expected = {}
+    for _, text, n in rows:
+        lines = text.split("\n")
+        worded = [i for i, line in enumerate(lines) if line.strip()]
+        gone: set[int] = set()
+        for p in range(len(worded) - 2):
+            window = tuple(lines[i].strip() for i in worded[p : p + 3])
+            if window in seen:
+                gone |= set(range(worded[p], (worded + [len(lines)])[p + 3]))
+            seen.add(window)
+        expected[n] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone))
+    assert {r["n"]: (r["text"], r["n_removed"]) for r in found} == expected
+    assert expected[len(rows) - 1][1] == 0
+
+
+def test_toxicity_without_anything_to_learn(spark):
+    # Made-up labels: none, of one kind only, and without bearing on the texts.
+    docs = spark.createDataFrame([(i, "same words") for i in range(40)] + [(None, None)], "doc_id long, text string")
+    for labels in ([], [(i, 1) for i in range(40)], [(i, i // 2 % 2) for i in range(40)], [(None, 1), (3, None)]):
+        for some in (docs, docs.where("false")):
+            model = toxicity.fitted(some, spark.createDataFrame(labels, "doc_id long, toxic int"))
+            found = toxicity.toxicity_scores(some, model)
+            assert {(r["score"], r["predicted"]) for r in found.collect()} <= {(0.0, 0)}
+            assert found.count() == some.count()
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # Made-up texts; the word "zorg" stands for an insult.
     rng = random.Random(1)
@@ -212,6 +248,24 @@ def test_url_verdicts(spark):
     assert [f[2:] for f in found[4:]] == [("example.com/de/", "block"), ("org/fr/", "allow"), (None, "block"), (None, "allow")]
 
 
+# Hosts of real kinds of sites, none of whose whole words are in the starter table.
+UNSEEN = {
+    "block": "porn-tube livesex xxxvideos pokerstars casinoroyale megajackpot malware-download phishing-login buy-cialis-online onlinepharmacy "
+             "quickloans crackedgames trojanhorse bestescorts adultfriend eroticstories gamblers bannerads clicktracker steroidshop",
+    "allow": "linkedin github stackoverflow wikipedia guardian cambridge mathworld arxiv nature reuters openstreetmap allrecipes britannica "
+             "unesco redcross greenpeace debian postgresql weatherbug trainline",
+}
+
+
+def test_url_model_on_unseen_hosts(spark):
+    rows = [(f"https://www.{host}.com/", verdict) for verdict, hosts in UNSEEN.items() for host in hosts.split()]
+    pages = spark.createDataFrame([*rows, ("https://a.com/" + "long/" * 200_000, "allow")], "url string, page_id string")
+    found = url_filter.url_verdicts(pages, url_filter.starter_urls(spark)).collect()
+    assert len(found) == len(rows) + 1
+    right = {v: sum(r["verdict"] == v for r in found if r["page_id"] == v) / 20 for v in UNSEEN}
+    assert right["block"] >= 0.9 and right["allow"] >= 0.9
+
+
 def test_mix_meets_its_targets(docs):
     keyed = docs.withColumn("row", F.monotonically_increasing_id())
     mix, sizes = mixing.mixed(keyed, block=16)
@@ -233,7 +287,17 @@ def test_mix_returns_every_row(spark, docs, scratch):
     assert all(r["taken"] <= 2 * r["size"] for r in found)
 
 
-def test_syncmers(docs, texts):
+def _anchors(text: str) -> list[tuple[int, tuple[str, ...]]]:
+    """Places and tokens of a text's closed syncmers, by the definition; for texts of short ASCII words."""
+    tokens = text.split()
+    hashes = [xxhash.xxh64_intdigest(t, 42) for t in tokens]
+    hashes = [h - 2**64 if h >= 2**63 else h for h in hashes]
+    runs = [(i, hashes[i : i + 5]) for i in range(len(tokens) - 4)]
+    found = [(i, tuple(tokens[i : i + 5])) for i, run in runs if min(run) in (run[0], run[-1])]
+    return found or ([(0, tuple(tokens))] if tokens else [])
+
+
+def test_syncmers(spark, docs, texts):
     found = _by_id(syncmers.fingerprinted(docs), texts)
     assert found[0]["fingerprint"] == found[40]["fingerprint"] != found[1]["fingerprint"]
     assert found[43]["fingerprint"] == found[44]["fingerprint"] == []
@@ -244,6 +308,58 @@ def test_syncmers(docs, texts):
         assert pairs == dict(zip(ids, ids[1:] + ids[:1], strict=True))
 
 
+def test_syncmers_equal_their_definition(spark):
+    rng = random.Random(6)
+    made_up = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in [*range(12), *[60] * 30, 4000]]
+    rows = [(i, a, rng.choice([b, a[: len(a) // 2] + b[len(b) // 2 :]])) for i, (a, b) in enumerate(zip(made_up, made_up[1:] + made_up[:1], strict=True))]
+    table = spark.createDataFrame(rows, "i int, a string, b string").withColumns(
+        {"x": syncmers.fingerprint(F.col("a")), "y": syncmers.fingerprint(F.col("b"))})
+    found = table.withColumns({"alike": syncmers.likeness(F.col("x"), F.col("y")), "at": syncmers.shared_places(F.col("x"), F.col("y"))})
+    names: dict[int, tuple] = {}
+    for r in found.collect():
+        expected = _anchors(r["a"])
+        assert np.cumsum([x >> 32 for x in r["x"]]).tolist() == [i for i, _ in expected]
+        for x, (_, tokens) in zip(r["x"], expected, strict=True):
+            assert names.setdefault(x % 2**32, tokens) == tokens
+        places = []
+        for text in (r["a"], r["b"]):
+            runs = _anchors(text)
+            pairs = {(p, q, j - i): None for (i, p), (j, q) in zip(runs, runs[1:], strict=False)}
+            places.append((runs, set(pairs) if len(runs) != 1 else {runs[0]}))
+        (runs, first), (_, second) = places
+        total = len(first) + len(second)
+        assert r["alike"] == pytest.approx(2 * len(first & second) / total if total and r["a"] != r["b"] else float(r["a"] == r["b"] or not total))
+        assert r["at"] == [i for (i, p), (j, q) in zip(runs, runs[1:], strict=False) if (p, q, j - i) in second]
+
+
+def test_a_short_passage_links_very_long_texts(spark):
+    # Made-up words; the same 50 stand in two texts of 100,000 others.
+    a, b, passage = ([f"{c}{i * 7919 % n}" for i in range(n)] for c, n in (("a", 100_000), ("b", 100_000), ("p", 50)))
+    rows = [(" ".join(a[:70_000] + passage + a[70_000:]), " ".join(b[:20] + passage + b[20:]), " ".join(b))]
+    x, y, z = (syncmers.fingerprint(F.col(c)).alias(k) for c, k in zip("abc", "xyz", strict=True))
+    marks = spark.createDataFrame(rows, "a string, b string, c string").select(x, y, z)
+    found = marks.select(syncmers.shared_places(F.col("x"), F.col("y")), syncmers.likeness(F.col("x"), F.col("y")),
+                         syncmers.likeness(F.col("x"), F.col("z"))).first()
+    assert len(found[0]) >= 8 and all(70_000 <= i < 70_050 for i in found[0])
+    assert found[1] > 0 == found[2]
+
+
+def test_edited_copies(spark, scratch):
+    # Made-up texts; the null one counts as empty, and the text after the smallest id is that of the largest.
+    words = [f"w{i}" for i in range(90)]
+    rows = [(1, " ".join(words)), (5, None), (7, "é" * 10), (9, " ".join(w.upper() for w in words))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = {r["doc_id"]: r for r in queries.edit_fingerprints(spark, scratch).collect()}
+    for (i, text), (_, following) in zip(rows, rows[-1:] + rows[:-1], strict=True):
+        text, following, r = text or "", following or "", found[i]
+        cut = len(text) // 3
+        edited = text[: len(text) - cut] + following[:cut]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r["fingerprint"] == r["edited_fingerprint"]) == (text == edited)
+        assert 0 <= r["near_next"] <= 1 and 0 <= r["near_edited"] <= 1
+    assert found[1]["near_edited"] > 0.5 > found[1]["near_next"]
+
+
 def test_short_texts_have_own_fingerprints(spark):
     # Made-up texts of three tokens; in some, the middle one has the smallest hash.
     rows = [(i, f"a{i} b{i} c{i}") for i in range(30)]
@@ -253,16 +369,37 @@ def test_short_texts_have_own_fingerprints(spark):
 
 def test_tables_without_rows(spark, docs):
     none = docs.where("false")
+    assert url_filter.url_verdicts(spark.createDataFrame([], "page_id int, url string"), url_filter.starter_urls(spark)).count() == 0
     for df in (packing.packed(none, BYTES), private_data.private_spans(none), line_windows.without_repeats(none),
                simhash.near_duplicates(none), token_counts.token_counts(none, WORDS), quality.ledger(none),
                mixing.mixed(none)[0], syncmers.with_next(syncmers.fingerprinted(none), ["text"], 4)):
         assert df.count() == 0
 
 
-def test_pipeline_stages_keep_clean_documents(spark, docs):
-    kept = docs
-    for name, stage in corpus_pipeline.STAGES[1:4]:
-        kept = common.stored(stage(spark, kept, ""), name.replace(" ", "-"))
-        assert kept.columns == docs.columns
+@pytest.fixture
+def corpus(docs, scratch) -> str:
+    """A folder with the documents and made-up labels; every fourth text says "zorg", which stands for an insult."""
+    insulted = F.when(F.col("doc_id") % 4 == 0, F.concat("text", F.lit(" zorg"))).otherwise(F.col("text"))
+    docs.withColumn("text", insulted).write.parquet(os.path.join(scratch, "documents.parquet"))
+    docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).write.parquet(os.path.join(scratch, "labels.parquet"))
+    return scratch
+
+
+def test_pipeline_stages_keep_clean_documents(spark, corpus):
+    kept = spark.read.parquet(os.path.join(corpus, "documents.parquet"))
+    columns, n = kept.columns, kept.count()
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = common.stored(stage(spark, kept, corpus), name.replace(" ", "-"))
+        assert kept.columns == columns
+        if name == "toxicity":
+            assert n * 0.6 < kept.count() < n
     assert kept.where("text is not null").count() > 20
-    assert corpus_pipeline.pack(spark, kept, "").count() > 0
+    assert corpus_pipeline.pack(spark, kept, corpus).count() > 0
+
+
+def test_pipeline_runs(spark, corpus, docs):
+    assert corpus_pipeline.run(spark, corpus).count() > 20
+    none = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs.where("false").write.parquet(os.path.join(none, "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(os.path.join(none, "labels.parquet"))
+    assert corpus_pipeline.run(spark, none).count() == 0
