@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return
-documents; the last returns the pieces that fill the sequences.
+documents; the last returns the pieces that fill the sequences. Null texts
+count as empty, rows that repeat are near-duplicates of each other, and an
+empty table goes through all stages and gives no pieces.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ DIFFERING_BITS = 4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a model fitted to the folder's labels doesn't find toxic."""
+    """Documents that a model fitted to the folder's labels doesn't find toxic; all of them without such labels."""
     model = toxicity.fitted(docs, table(spark, folder, "labels"))
     return toxicity.scored(docs, model).where(F.col("score") < TOXIC).select("doc.*")
 
@@ -40,9 +42,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     rows = _keyed(docs)
+    # Copies become one row before the join, so that no task of it holds them all.
+    distinct = rows.groupBy("row").agg(F.first("doc").alias("doc"))
     groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), SHINGLE_WORDS, DIFFERING_BITS)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(first, "row").groupBy("row").agg(F.first("doc").alias("doc")).select("doc.*")
+    return distinct.join(first, "row").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     mix, sizes = mixing.mixed(rows.select("row", "doc.doc_id", "doc.source", "doc.text"))
     copies = mix.where("first_word = 0").select("row").union(sizes.where("size = 0").select("row")).groupBy("row").count()
     # Rows of the same content share a key, and their copies are counted together.
-    found = rows.join(copies, "row").groupBy("row", "count").agg(F.first("doc").alias("doc"))
+    found = rows.groupBy("row").agg(F.first("doc").alias("doc")).join(copies, "row")
     return found.select("doc", F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))).select("doc.*")
 
 
