@@ -35,7 +35,7 @@ from leadtime.operators import aggregates, filters, ordering
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
-from leadtime.plans import promises, publish, refetch, replay
+from leadtime.plans import breaks, claims, flows, network, promises, publish, refetch, replay
 from leadtime.schema import CHART_STATS_KEY, DELIVERY_STATS_KEY, table_path
 from leadtime.sources import csv_history, feed, sinks, snapshots
 from leadtime.sources.storage import run_folder
@@ -286,14 +286,17 @@ def period_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 # -- the landed feed ---------------------------------------------------------
 
 
-def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def feed_ingest(spark: SparkSession, folder: str, feed_table: str | None = None) -> DataFrame:
     """Valid delivery records of every counted feed response, tagged with their supply type.
 
-    The parsed feed is stored, with what was rejected in a quarantine beside it.
+    They are appended to the feed table at ``feed_table``, and what was rejected
+    to a quarantine below it; without a location both start in a new folder.
     """
     base = run_folder(spark, "feed_ingest")
-    parsed = feed.parse_feed(feed_responses_table(spark, folder)).materialize(spark, f"{base}/feed")
-    parsed.quarantine.write.parquet(f"{base}/quarantine")
+    feed_table = feed_table or f"{base}/feed"
+    parsed = feed.parse_feed(feed_responses_table(spark, folder)).materialize(spark, f"{base}/parsed")
+    parsed.records.write.mode("append").parquet(f"{feed_table}/records")
+    parsed.quarantine.write.mode("append").parquet(f"{feed_table}/quarantine")
     return parsed.records
 
 
@@ -363,12 +366,9 @@ def roll_history(spark: SparkSession, folder: str, run_id: int | None = None) ->
 def refresh_history(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """One run's refresh: validated, quarantined, rolled and stored as a new snapshot."""
     base = run_folder(spark, "refresh")
-    stored = table_path(folder, "receipt_history")
     result = history_plans.refresh_history(
-        spark, snapshots.read_history(spark, stored), feed_responses_table(spark, folder),
-        _run(spark, folder, run_id), store=f"{base}/history", quarantine_path=f"{base}/quarantine",
-        old_layers=snapshots.layers(spark, stored),
-    )
+        spark, _history(spark, folder), feed_responses_table(spark, folder),
+        _run(spark, folder, run_id), store=f"{base}/history", quarantine_path=f"{base}/quarantine")
     return result.history
 
 
@@ -417,16 +417,14 @@ def publish_outbox(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 def weekly_service_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """One weekly run: refresh, then build and publish both reports if there was new data."""
-    stored = table_path(folder, "receipt_history")
     result = publish.weekly_service_run(
         spark,
-        snapshots.read_history(spark, stored),
+        _history(spark, folder),
         feed_responses_table(spark, folder),
         refresh_runs_table(spark, folder),
         table(spark, folder, "publish_routes"),
         _run(spark, folder, run_id),
         run_folder(spark, "weekly"),
-        history_layers=snapshots.layers(spark, stored),
     )
     return result.entries
 
@@ -443,13 +441,11 @@ def _replay(spark: SparkSession, folder: str, work: str) -> replay.Replay:
 def replay_history_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every weekly run applied in order; one row per run with what the roll-forward did.
 
-    The final history is stored as a snapshot layered on the stored history
-    and the parsed batches, so storing it writes no history data.
+    The final history is stored.
     """
     work = run_folder(spark, "replay")
     r = _replay(spark, folder, work)
-    base = snapshots.layers(spark, table_path(folder, "receipt_history"))
-    snapshots.write_manifest_snapshot(spark, r.layers_after(len(r.applied), base), f"{work}/history", label="final")
+    snapshots.write_snapshot(spark, r.final_history(), f"{work}/history", label="final")
     return replay.run_summary(r)
 
 
@@ -520,3 +516,44 @@ def resent_receipts(spark: SparkSession, folder: str) -> DataFrame:
 def feed_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Feed periods to request again for runs that lost their data to rejected responses."""
     return refetch.refetch_plan(_replay(spark, folder, run_folder(spark, "replay")))
+
+
+def _default_report(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """The band report, checkpointed, for jobs that search its routes again and again."""
+    return reports.delivery_stats(_history(spark, folder), as_of).checkpoint()
+
+
+def supply_paths(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How soon goods of every supplier reach every warehouse, directly or through transfers."""
+    return network.supply_paths(_default_report(spark, folder, as_of))
+
+
+def offer_promises(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How soon every offer reaches every warehouse, also those that no supplier delivers it to."""
+    return network.offer_promises(_default_report(spark, folder, as_of))
+
+
+def warehouse_outage(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Which warehouses lose suppliers or wait longer if a forwarding warehouse closes."""
+    return network.warehouse_outage(_default_report(spark, folder, as_of))
+
+
+def goods_in_transit(spark: SparkSession, folder: str) -> DataFrame:
+    """Units on their way per route at the end of each day."""
+    return flows.goods_in_transit(_history(spark, folder))
+
+
+def history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources whose rows the reports lose or split, with the reasons."""
+    return flows.history_audit(_history(spark, folder))
+
+
+def lead_time_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """When, and by how much, the lead time of each route changed for good."""
+    return breaks.lead_time_breaks(_history(spark, folder))
+
+
+def late_delivery_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of the feed that came later than promised when they were ordered."""
+    return claims.late_delivery_claims(
+        _replay(spark, folder, run_folder(spark, "replay")), refresh_runs_table(spark, folder))

@@ -22,6 +22,7 @@ from leadtime.operators.percentiles import (
 )
 from leadtime.plans.reports import two_grain_distribution
 from leadtime.schema import DECILE_KEY, DECILES, NIL_GUID, SUPPLIER_BAND, TRANSFER_BAND
+from leadtime.sources.sinks import write_csv
 
 ROUTE = ("fabricator_guid", "warehouse_guid")
 
@@ -190,9 +191,7 @@ def write_route_extract(extract: DataFrame, path: str) -> str:
 
     Each route's rows go to one writer task, so a route's file is whole.
     """
-    out = extract.repartition("route_name")
-    out.write.mode("errorifexists").option("header", True).partitionBy("route_name").csv(path)
-    return path
+    return write_csv(extract.repartition("route_name"), path, ["route_name"])
 
 
 def supplier_summary(history: DataFrame, with_warehouse_id: bool = True) -> DataFrame:

@@ -1,36 +1,31 @@
-"""History snapshots: every write is a new folder, and readers take the newest complete one.
-
-A snapshot store is a folder of ``snapshot-<sequence>[-<label>]`` subfolders.
-A snapshot is either a Parquet table of its own, or layered: a manifest that
-lists earlier, never-changed data folders, each with the earliest receipt it
-still keeps, plus a folder with the rows the snapshot adds. The ``_SUCCESS``
-marker is written last (by Spark's job commit for a table, explicitly after
-the manifest for a layered snapshot), so a snapshot without it is incomplete
-or still being written and is never read. A job that reads snapshot N writes
-N + 1 and never touches N; a failed write leaves N as the newest complete one.
-
-Rolling a history forward only drops rows below a cutoff and appends a batch,
-so a layered snapshot stores just the batch: the weekly write grows with the
-feed, not with the history, however many layers there are. ``compact`` writes
-them as one plain table when asked to. Files are sorted by receipt time, so the per-layer
-cutoff and the 31-day report both skip row groups through Parquet statistics.
+"""Stored versions of a table: every write is a new folder of plain Parquet files.
+
+A store is a folder of ``version-<sequence>[-<label>]`` subfolders, and readers
+take the newest one that Spark has marked complete. A job that reads version N
+writes N + 1 and never touches N; what a failed write leaves behind is never
+read, and the next write takes the next number.
+
+Histories are partitioned by the month of receipt and sorted inside each file,
+so a filter on the receipt date skips whole folders and row groups.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 MARKER = "_SUCCESS"
-MANIFEST = "_manifest.json"
-_NAME = re.compile(r"^snapshot-(\d{10})(?:-([^~]+))?(?:~(\d+))?$")
+MONTH = "receipt_month"
+BY_MONTH_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
+_NAME = re.compile(r"^version-(\d{10})(?:-(.+))?$")
 
 
 @dataclass(frozen=True)
@@ -42,8 +37,7 @@ class Snapshot:
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -53,199 +47,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_snapshots(spark: SparkSession, store: str) -> list[Snapshot]:
-    """Snapshots of a store in sequence order; an absent store has none."""
+    """Versions of a store in their order; an absent store has none."""
     fs, root = _fs(spark, store)
     if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
         return []
-    out = []
-    jvm = spark.sparkContext._jvm
+    found = []
     for status in fs.listStatus(root):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        m = _NAME.match(name)
-        if not m:
-            continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-        attempt = int(m.group(3) or 1)
-        out.append((attempt, Snapshot(int(m.group(1)), m.group(2), status.getPath().toString(), bool(fs.exists(marker)))))
-    return [snap for _, snap in sorted(out, key=lambda t: (t[1].sequence, t[0]))]
+        name, path = _NAME.match(status.getPath().getName()), status.getPath().toString()
+        if name:
+            found.append(Snapshot(int(name.group(1)), name.group(2), path, path_exists(spark, f"{path}/{MARKER}")))
+    return sorted(found, key=lambda s: s.sequence)
 
 
 def newest_complete(spark: SparkSession, store: str) -> Snapshot | None:
-    complete = [s for s in list_snapshots(spark, store) if s.complete]
-    return complete[-1] if complete else None
-
-
-@dataclass(frozen=True)
-class Layer:
-    """A data folder of history rows, read from ``min_receipt`` on (all rows if None)."""
-
-    path: str
-    min_receipt: dt.datetime | None = None
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    """A small text file, read through the Hadoop file system (Spark's readers skip '_' files)."""
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def snapshot_folder(spark: SparkSession, location: str) -> str:
-    """The folder of the newest complete snapshot of a store, or ``location`` itself if it is one."""
-    snap = newest_complete(spark, location)
-    if snap is not None:
-        return snap.path
-    if list_snapshots(spark, location):
-        raise FileNotFoundError(f"no complete snapshot in {location}")
-    return location
-
-
-def layers(spark: SparkSession, location: str) -> list[Layer]:
-    """The data layers of the newest complete snapshot at ``location``."""
-    folder = snapshot_folder(spark, location)
-    if not path_exists(spark, f"{folder}/{MANIFEST}"):
-        return [Layer(folder)]
-    doc = json.loads(_read_text(spark, f"{folder}/{MANIFEST}"))
-    return [Layer(e["path"], dt.datetime.fromisoformat(e["min_receipt"]) if e["min_receipt"] else None)
-            for e in doc["layers"]]
-
-
-def read_layers(spark: SparkSession, parts: list[Layer]) -> DataFrame:
-    """History rows of a list of layers, each filtered by its earliest kept receipt."""
-    frames = []
-    for layer in parts:
-        df = spark.read.schema(HISTORY_SCHEMA).parquet(layer.path).select(*HISTORY_COLUMNS)
-        if layer.min_receipt is not None:
-            df = df.where(F.col("date_receipt") >= F.lit(layer.min_receipt).cast("timestamp_ntz"))
-        frames.append(df)
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """The newest complete snapshot of a store, under the declared history schema.
-
-    A location that holds no snapshot folders is read as a single snapshot
-    (a plain Parquet table of history rows).
-    """
-    return read_layers(spark, layers(spark, location))
-
-
-def rolled_layers(parts: list[Layer], cutoff: dt.datetime | None) -> list[Layer]:
-    """The layers of a history after evicting receipts before ``cutoff``."""
-    if cutoff is None:
-        return list(parts)
-    return [Layer(p.path, cutoff if p.min_receipt is None or cutoff > p.min_receipt else p.min_receipt)
-            for p in parts]
-
-
-def snapshot_path(store: str, sequence: int, label: str | None = None) -> str:
-    name = f"snapshot-{sequence:010d}" + (f"-{label}" if label else "")
-    return f"{store.rstrip('/')}/{name}"
-
-
-def write_snapshot(
-    spark: SparkSession,
-    history: DataFrame,
-    store: str,
-    label: str | None = None,
-    sequence: int | None = None,
-) -> Snapshot:
-    """Write ``history`` as a new snapshot of ``store`` and return it.
-
-    The sequence defaults to one past the highest in the store. When the
-    snapshot of that sequence and label is already complete (a replayed
-    write), it is left as it is; the files of a failed attempt are left in
-    place and the new attempt writes beside them.
-    """
-    if sequence is None:
-        existing = list_snapshots(spark, store)
-        sequence = (existing[-1].sequence + 1) if existing else 1
-    path, done = free_path(spark, snapshot_path(store, sequence, label))
-    if done:
-        return Snapshot(sequence, label, path, True)
-    (
-        history.select(*HISTORY_COLUMNS)
-        .sortWithinPartitions("date_receipt")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    return next((s for s in reversed(list_snapshots(spark, store)) if s.complete), None)
+
+
+def write_version(spark: SparkSession, rows: DataFrame, store: str, label: str | None = None,
+                  partition_by: Sequence[str] = ()) -> Snapshot:
+    """Write ``rows`` as the newest version of ``store``, unless that one carries ``label`` already."""
+    versions = list_snapshots(spark, store)
+    complete = [s for s in versions if s.complete]
+    if label is not None and complete and complete[-1].label == label:
+        return complete[-1]
+    sequence = versions[-1].sequence + 1 if versions else 1
+    path = f"{store.rstrip('/')}/version-{sequence:010d}" + (f"-{label}" if label else "")
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return Snapshot(sequence, label, path, True)
 
 
-def free_path(spark: SparkSession, base: str) -> tuple[str, bool]:
-    """Where to write the folder ``base``, and whether it is already complete."""
-    attempt, path = 1, base
-    while path_exists(spark, path):
-        if path_exists(spark, f"{path}/{MARKER}"):
-            return path, True
-        # An earlier attempt failed part-way; leave its files alone and write beside them.
-        attempt += 1
-        path = f"{base}~{attempt}"
-    return path, False
-
-
-def write_manifest_snapshot(
-    spark: SparkSession, parts: list[Layer], store: str, label: str | None = None, sequence: int | None = None
-) -> Snapshot:
-    """A new snapshot made only of existing layers: a manifest, no data written."""
-    if sequence is None:
-        existing = list_snapshots(spark, store)
-        sequence = (existing[-1].sequence + 1) if existing else 1
-    path, done = free_path(spark, snapshot_path(store, sequence, label))
-    if done:
-        return Snapshot(sequence, label, path, True)
-    _write_manifest(spark, path, parts)
-    return Snapshot(sequence, label, path, True)
+def _month(receipt: Column) -> Column:
+    return F.substring(receipt.cast("string"), 1, 7)
 
 
-def _write_manifest(spark: SparkSession, path: str, parts: list[Layer]) -> None:
-    doc = {"layers": [{"path": p.path, "min_receipt": p.min_receipt.isoformat() if p.min_receipt else None}
-                      for p in parts]}
-    _write_text(spark, f"{path}/{MANIFEST}", json.dumps(doc))
-    _write_text(spark, f"{path}/{MARKER}", "")
+def write_snapshot(spark: SparkSession, history: DataFrame, store: str, label: str | None = None) -> Snapshot:
+    """Write ``history`` as the newest version of ``store``."""
+    rows = history.select(*HISTORY_COLUMNS, _month(F.col("date_receipt")).alias(MONTH))
+    return write_version(spark, rows.sortWithinPartitions(MONTH, "date_receipt"), store, label, [MONTH])
 
 
-def write_layered_snapshot(
-    spark: SparkSession,
-    parts: list[Layer],
-    added: DataFrame,
-    store: str,
-    label: str | None = None,
-    sequence: int | None = None,
-) -> Snapshot:
-    """A new snapshot made of ``parts`` (kept as they are) plus the rows of ``added``.
+def read_history(spark: SparkSession, location: str, since: dt.datetime | None = None) -> DataFrame:
+    """The history at ``location``, from the receipts of ``since`` on if that is given.
 
-    Only ``added`` is written.
+    A store gives its newest complete version; one version, or a plain Parquet
+    table of history rows, is read as it is.
     """
-    if sequence is None:
-        existing = list_snapshots(spark, store)
-        sequence = (existing[-1].sequence + 1) if existing else 1
-    path, done = free_path(spark, snapshot_path(store, sequence, label))
-    if done:
-        return Snapshot(sequence, label, path, True)
-    added.select(*HISTORY_COLUMNS).sortWithinPartitions("date_receipt").write.mode("errorifexists").parquet(
-        f"{path}/added")
-    _write_manifest(spark, path, [*parts, Layer(f"{path}/added")])
-    return Snapshot(sequence, label, path, True)
-
-
-def compact(spark: SparkSession, store: str) -> Snapshot:
-    """The newest complete history of ``store`` written once more, as a plain table in a new snapshot."""
-    return write_snapshot(spark, read_history(spark, store), store, label="compacted")
+    newest = newest_complete(spark, location)
+    if newest is None and list_snapshots(spark, location):
+        raise FileNotFoundError(f"no complete version in {location}")
+    path = newest.path if newest else location.rstrip("/")
+    by_month = _NAME.match(path.rsplit("/", 1)[-1]) is not None
+    rows = spark.read.schema(BY_MONTH_SCHEMA if by_month else HISTORY_SCHEMA).parquet(path)
+    if since is not None:
+        first = F.lit(since).cast("timestamp_ntz")
+        rows = rows.where(F.col("date_receipt") >= first)
+        rows = rows.where(F.col(MONTH) >= _month(first)) if by_month else rows
+    return rows.select(*HISTORY_COLUMNS)
