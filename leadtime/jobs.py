@@ -35,7 +35,7 @@ from leadtime.operators import aggregates, filters, ordering
 from leadtime.plans import explore, reports
 from leadtime.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, LOOKBACK_DAYS
 from leadtime.plans import history as history_plans
-from leadtime.plans import breaks, claims, flows, network, promises, publish, refetch, replay
+from leadtime.plans import breaks, claims, daily, flows, network, pooling, promises, publish, refetch, replay
 from leadtime.schema import CHART_STATS_KEY, DELIVERY_STATS_KEY, table_path
 from leadtime.sources import csv_history, feed, sinks, snapshots
 from leadtime.sources.storage import run_folder
@@ -557,3 +557,20 @@ def late_delivery_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries of the feed that came later than promised when they were ordered."""
     return claims.late_delivery_claims(
         _replay(spark, folder, run_folder(spark, "replay")), refresh_runs_table(spark, folder))
+
+
+def pooled_promises(spark: SparkSession, folder: str, as_of: str = "2026-01-26 00:00:00") -> DataFrame:
+    """Bands that also hold for offers with few deliveries."""
+    return pooling.pooled_promises(_history(spark, folder), as_of)
+
+
+def shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts of each route gathered into shipments, with their units."""
+    return flows.shipments(_history(spark, folder))
+
+
+def daily_band_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The band report from a stored table of daily lead counts, which serves any other day as well."""
+    table_folder = run_folder(spark, "daily_lead_counts")
+    daily.append_counts(daily.daily_lead_counts(_history(spark, folder)), table_folder)
+    return daily.report_from_counts(spark.read.parquet(table_folder), dt.datetime.fromisoformat(as_of).date())

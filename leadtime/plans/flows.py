@@ -30,6 +30,19 @@ def goods_in_transit(history: DataFrame) -> DataFrame:
     return daily.withColumn("in_transit", F.sum(F.col("ordered") - F.col("received")).over(so_far))
 
 
+def shipments(history: DataFrame, gap_hours: int = 6) -> DataFrame:
+    """Receipts of a route that follow each other by less than ``gap_hours``, taken for one shipment.
+
+    Units are counted per route and moment first, so sessions are built from
+    one row for each moment at which anything arrived.
+    """
+    moments = promised_rows(history, "date_receipt").groupBy(*ROUTE_KEYS, "date_receipt").agg(F.count("*").alias("units"))
+    session = F.session_window("date_receipt", f"{gap_hours} hours")
+    found = moments.groupBy(*ROUTE_KEYS, session.alias("session")).agg(
+        F.min("date_receipt").alias("first_receipt"), F.max("date_receipt").alias("last_receipt"), F.sum("units").alias("units"))
+    return found.drop("session")
+
+
 def history_audit(history: DataFrame) -> DataFrame:
     """Per source and issue: how many of its rows the reports lose or split, out of how many, and when.
 

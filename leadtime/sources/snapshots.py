@@ -53,7 +53,8 @@ def list_snapshots(spark: SparkSession, store: str) -> list[Snapshot]:
         return []
     found = []
     for status in fs.listStatus(root):
-        name, path = _NAME.match(status.getPath().getName()), status.getPath().toString()
+        name = _NAME.match(status.getPath().getName())
+        path = f"{store.rstrip('/')}/{status.getPath().getName()}"
         if name:
             found.append(Snapshot(int(name.group(1)), name.group(2), path, path_exists(spark, f"{path}/{MARKER}")))
     return sorted(found, key=lambda s: s.sequence)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from conftest import history_rows
@@ -72,49 +73,34 @@ def test_request_bodies(spark):
                                         "ВидПоставкиТоваров": "От поставщиков"}
 
 
-def test_snapshots_newest_complete(spark, scratch):
+def test_newest_complete_version_counts(spark, scratch):
     store = f"{scratch}/store"
     first = snapshots.write_snapshot(spark, _history(spark, OLD[:1]), store)
-    second = snapshots.write_snapshot(spark, _history(spark, OLD[:2]), store)
+    second = snapshots.write_snapshot(spark, _history(spark, OLD[:2]), store, "second")
     assert (first.sequence, second.sequence) == (1, 2)
     assert snapshots.read_history(spark, store).count() == 2
-    # A newer snapshot still being written (no marker yet) is ignored.
-    _history(spark, OLD).write.parquet(f"{store}/snapshot-0000000003")
-    import os
-
-    os.remove(f"{store}/snapshot-0000000003/_SUCCESS")
+    # A newer version that is still being written, or was given up, has no marker yet.
+    _history(spark, OLD).write.parquet(f"{store}/version-0000000003")
+    os.remove(f"{store}/version-0000000003/_SUCCESS")
     assert snapshots.read_history(spark, store).count() == 2
-    # A retry of that sequence writes beside the broken attempt.
-    third = snapshots.write_snapshot(spark, _history(spark, OLD), store, sequence=3)
-    assert third.path.endswith("~2")
+    # The newest complete version is not written again under its own label.
+    assert snapshots.write_snapshot(spark, _history(spark, OLD), store, "second").path.endswith(second.path.rsplit("/", 1)[1])
+    fourth = snapshots.write_snapshot(spark, _history(spark, OLD), store)
+    assert fourth.sequence == 4
     assert snapshots.read_history(spark, store).count() == 4
-    # Writing a complete snapshot again changes nothing.
-    again = snapshots.write_snapshot(spark, _history(spark, OLD[:1]), store, sequence=3)
-    assert again.path == third.path and snapshots.read_history(spark, store).count() == 4
+    assert snapshots.read_history(spark, second.path).count() == 2
+
+
+def test_old_months_are_not_read(spark, scratch):
+    rows = _history(spark, ["2020-11-30T23:59:59", "2020-12-31T23:59:59", "2021-01-01T00:00:00", "2021-02-28T00:00:00"])
+    snapshots.write_snapshot(spark, rows, f"{scratch}/store")
+    recent = snapshots.read_history(spark, f"{scratch}/store", dt.datetime(2020, 12, 31, 23, 59, 59))
+    assert recent.count() == 3
+    assert recent.columns == rows.columns
+    assert all("receipt_month=2020-11" not in name for name in recent.inputFiles()) or "PartitionFilters: [isnotnull(receipt_month" in (
+        recent._jdf.queryExecution().executedPlan().toString())
 
 
 def test_plain_table_reads_as_single_snapshot(spark, scratch):
     _history(spark, OLD).write.parquet(f"{scratch}/plain.parquet")
     assert snapshots.read_history(spark, f"{scratch}/plain.parquet").count() == 4
-
-
-def test_layered_refresh_equals_full_rewrite(spark, scratch):
-    old = _history(spark, OLD)
-    old.write.parquet(f"{scratch}/base")
-    stored = snapshots.read_history(spark, f"{scratch}/base")
-    batch = _history(spark, ["2021-01-22T09:00:00", "2021-01-27T06:00:00"])
-    bounds = plans.roll_bounds(stored, batch)
-    parts = snapshots.rolled_layers(snapshots.layers(spark, f"{scratch}/base"), bounds.cutoff)
-    snap = snapshots.write_layered_snapshot(spark, parts, batch, f"{scratch}/store", label="run-1")
-    layered = sorted(map(tuple, snapshots.read_history(spark, f"{scratch}/store").collect()))
-    full = sorted(map(tuple, plans.roll_history(stored, batch, bounds).collect()))
-    assert layered == full and len(full) == 4
-    # A second roll stacks a layer; the earliest kept receipt only moves forward.
-    later = _history(spark, ["2021-02-03T00:00:00"])
-    b2 = plans.roll_bounds(snapshots.read_history(spark, f"{scratch}/store"), later)
-    parts2 = snapshots.rolled_layers(snapshots.layers(spark, f"{scratch}/store"), b2.cutoff)
-    snapshots.write_layered_snapshot(spark, parts2, later, f"{scratch}/store", label="run-2")
-    assert len(snapshots.layers(spark, f"{scratch}/store")) == 3
-    expected = plans.roll_history(snapshots.read_history(spark, snap.path), later, b2)
-    assert sorted(map(tuple, snapshots.read_history(spark, f"{scratch}/store").collect())) == sorted(
-        map(tuple, expected.collect()))

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-import calendar
+import datetime as dt
+import json
 import os
 import tempfile
+import time
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadtime.plans import replay
-from leadtime.schema import SUPPLIER_LABEL, TRANSFER_LABEL, table_path
+from leadtime.schema import FEED_RESPONSE_SCHEMA, SUPPLIER_LABEL, TRANSFER_LABEL
 from leadtime.sources import snapshots
 from leadtime.sources.feed import parse_feed
 from leadtime.sources.tables import feed_responses_table, history_table, refresh_runs_table, table
-from leadtime.streaming import feed_stream
+from leadtime.streaming import arrivals, feed_stream
 from leadtime.streaming.incremental import incremental_refresh
 
 
 def _landing(spark, folder: str) -> str:
-    """Write each feed response as one file, timed by its landing, into a fresh folder."""
+    """The feed responses as a fresh folder of landed files, in no order."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
-    _land(spark, feed_responses_table(spark, folder), path)
+    _land(feed_responses_table(spark, folder), path, 12)
     return path
 
 
-def _land(spark, responses, path: str) -> None:
-    responses.repartition("response_id").write.mode("append").partitionBy("response_id").parquet(path)
-    for row in responses.select("response_id", "landed_at").collect():
-        sub = f"{path}/response_id={row['response_id']}"
-        stamp = calendar.timegm(row["landed_at"].timetuple())
-        for name in os.listdir(sub):
-            os.utime(os.path.join(sub, name), (stamp, stamp))
+def _land(responses, path: str, files: int = 1) -> None:
+    responses.repartition(files, "response_id").write.mode("append").parquet(path)
 
 
 def _sorted(df):
@@ -51,34 +47,22 @@ def test_stream_equals_batch_parse(spark, folder):
     batch = parse_feed(feed_responses_table(spark, folder))
     assert _sorted(streamed.records) == _sorted(batch.records)
     assert _sorted(streamed.quarantine) == _sorted(batch.quarantine)
-    assert len(feed_stream.complete_batches(spark, f"{root}/feed")) > 3
+    again = feed_stream.ingest_landed(spark, landing, f"{root}/feed", f"{root}/ck")
+    assert _sorted(again.records) == _sorted(batch.records)
 
 
-def test_crash_inside_a_batch_then_restart(spark, folder, monkeypatch):
+def test_stop_between_batches_then_restart(spark, folder):
     landing = _landing(spark, folder)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    real = feed_stream.explode_records
-    calls = {"n": 0}
-
-    def failing(good):
-        calls["n"] += 1
-        if calls["n"] == 3:
-            raise RuntimeError("executor lost")  # made up for the test
-        return real(good)
-
-    monkeypatch.setattr(feed_stream, "explode_records", failing)
-    query = feed_stream.start_feed_stream(spark, landing, f"{root}/feed", f"{root}/ck", max_files_per_trigger=5)
-    with pytest.raises(StreamingQueryException):
-        query.awaitTermination()
-    monkeypatch.setattr(feed_stream, "explode_records", real)
+    files = feed_stream.landed_files(spark, landing, 1)
+    query = feed_stream.start_append(feed_stream.landed_records(files), f"{root}/feed", feed_stream.RECORDS, f"{root}/ck")
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()
     done = feed_stream.ingest_landed(spark, landing, f"{root}/feed", f"{root}/ck", max_files_per_trigger=5)
     batch = parse_feed(feed_responses_table(spark, folder))
     assert _sorted(done.records) == _sorted(batch.records)
-    assert any("~2" in p for p in feed_stream.complete_batches(spark, f"{root}/feed"))
-    # Replaying a batch that is already complete writes nothing.
-    before = _sorted(feed_stream.read_feed_table(spark, f"{root}/feed").records)
-    feed_stream.ingest_batch(spark, feed_responses_table(spark, folder), 0, f"{root}/feed")
-    assert _sorted(feed_stream.read_feed_table(spark, f"{root}/feed").records) == before
+    assert _sorted(done.quarantine) == _sorted(batch.quarantine)
 
 
 def test_incremental_refresh_equals_replay_and_is_idempotent(spark, folder):
@@ -101,18 +85,14 @@ def test_incremental_refresh_equals_replay_and_is_idempotent(spark, folder):
     assert again == outbox
 
 
-def test_layered_run_snapshots_equal_the_histories(spark, folder):
+def test_run_versions_hold_the_histories(spark, folder):
     landing = _landing(spark, folder)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    base = snapshots.layers(spark, table_path(folder, "receipt_history"))
     result = incremental_refresh(spark, history_table(spark, folder), landing, refresh_runs_table(spark, folder),
-                                 table(spark, folder, "publish_routes"), f"{root}/inc", max_files_per_trigger=8,
-                                 history_layers=base)
+                                 table(spark, folder, "publish_routes"), f"{root}/inc", max_files_per_trigger=8)
     r = result.replay
     for step in r.applied:
-        stored = snapshots.read_history(spark, result.snapshots[step.run_id])
-        assert _sorted(stored) == _sorted(r.history_after(step.source)), step.run_id
-        assert not os.path.isdir(os.path.join(result.snapshots[step.run_id], "added"))
+        assert _sorted(snapshots.read_history(spark, result.snapshots[step.run_id])) == _sorted(r.history_after(step.source)), step.run_id
     assert _sorted(result.history) == _sorted(r.final_history())
 
 
@@ -124,21 +104,20 @@ def test_late_pages_and_quiet_invocations(spark, folder):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     responses, runs = feed_responses_table(spark, folder), refresh_runs_table(spark, folder)
-    base = snapshots.layers(spark, table_path(folder, "receipt_history"))
 
     def refresh():
         return incremental_refresh(spark, history_table(spark, folder), landing, runs,
-                                   table(spark, folder, "publish_routes"), f"{root}/inc", history_layers=base)
+                                   table(spark, folder, "publish_routes"), f"{root}/inc")
 
     def expected(landed, name):
         return replay.replay_runs(spark, history_table(spark, folder), landed, runs, f"{root}/{name}")
 
     applied = [s.run_id for s in expected(responses, "all").applied]
     late = responses.where(F.col("run_id") == applied[-2])
-    _land(spark, responses.where(F.col("run_id") != applied[-2]), landing)
+    _land(responses.where(F.col("run_id") != applied[-2]), landing)
     refresh()
     # A run that lands late: it and the later one are applied, on the stored history before them.
-    _land(spark, late, landing)
+    _land(late, landing)
     second = refresh()
     everything = expected(responses, "everything")
     assert [s.run_id for s in second.replay.applied] == applied[-2:]
@@ -149,7 +128,47 @@ def test_late_pages_and_quiet_invocations(spark, folder):
     # A made-up late page that is no JSON takes the last run's new data away.
     bad = responses.where((F.col("run_id") == applied[-1]) & F.col("supply_type").isin(SUPPLIER_LABEL, TRANSFER_LABEL)).limit(1).withColumns(
         {"response_id": F.lit(10**12), "page": F.lit(999), "body": F.lit("<html>")})
-    _land(spark, bad, landing)
+    _land(bad, landing)
     assert applied[-1] not in refresh().snapshots
     assert _sorted(snapshots.read_history(spark, f"{root}/inc/history")) == _sorted(
         everything.history_after(len(applied) - 1))
+
+
+def _arrivals(spark, responses) -> list:
+    """The counts that all responses together give."""
+    parsed = parse_feed(responses)
+    landed = responses.select("response_id", "landed_at")
+    week = F.trunc(F.to_date("date_receipt"), "week").cast("timestamp_ntz")
+    late = F.col("landed_at") > F.col("week_start") + F.expr("INTERVAL 21 DAYS")
+    rows = parsed.records.join(landed, "response_id").withColumn("week_start", week).groupBy(
+        "week_start", F.col("warehouse_guid").alias("PlacementToId"), "IsFromSupplier")
+    return _sorted(rows.agg(F.count_if(~late).alias("n"), F.count_if(late).alias("n_late")))
+
+
+def test_live_arrivals_equal_the_whole_feed(spark, folder):
+    responses = feed_responses_table(spark, folder)
+    landing, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/x" for _ in range(2))
+    early = F.col("response_id") % 3 == 0
+    _land(responses.where(early), landing, 3)
+    assert _sorted(arrivals.live_arrivals(spark, landing, root, 1)) == _arrivals(spark, responses.where(early))
+    # The rest lands later; some of it is older than what was counted.
+    _land(responses.where(~early), landing, 4)
+    assert _sorted(arrivals.live_arrivals(spark, landing, root, 2)) == _arrivals(spark, responses)
+    assert _sorted(arrivals.live_arrivals(spark, landing, root)) == _arrivals(spark, responses)
+    late = arrivals.late_arrivals(spark, root)
+    assert late.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] == sum(r[-1] for r in _arrivals(spark, responses))
+
+
+def test_an_earlier_landing_takes_counts_back(spark):
+    def landed(response_id, at, receipts):
+        # Made-up responses of one page; the last receipt date is impossible.
+        body = json.dumps([{"date_receipt": r, "warehouse_guid": "W"} for r in receipts])
+        return response_id, 1, SUPPLIER_LABEL, 0, dt.datetime.fromisoformat(at), body
+
+    landing, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/x" for _ in range(2))
+    monday = dt.datetime(2026, 1, 5)
+    rows = [landed(2, "2026-01-26T00:00:01", ["2026-01-05T00:00:00", "2026-01-11T23:59:59", "2026-02-30T00:00:00"]),
+            landed(1, "2026-01-26T00:00:00", ["2026-01-05T00:00:00"])]
+    for row, expected in zip(rows, [(monday, "W", 1, 0, 2), (monday, "W", 1, 1, 0)], strict=True):
+        _land(spark.createDataFrame([row], FEED_RESPONSE_SCHEMA), landing)
+        assert [tuple(r) for r in arrivals.live_arrivals(spark, landing, root).collect()] == [expected]
