@@ -29,38 +29,51 @@ def pieces(lines: Column) -> Column:
     return F.flatten(F.transform(lines, of_line))
 
 
+def _worded(texts: Column) -> Column:
+    """Places of the pieces with words."""
+    marked = F.transform(texts, lambda x, i: F.when(x.rlike(r"\S"), i))
+    return F.array_compact(marked)
+
+
 def repeated_pieces(texts: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
-    """(row, covered): places of the pieces that repeated windows cover.
+    """(row, covered): which pieces repeated windows cover.
 
-    ``texts`` has row, doc_id and pieces (an array of texts); outer spaces do
-    not count, and places start at 0. Windows pass over pieces without words;
-    those that follow a covered piece are covered with it.
+    ``texts`` has row, doc_id and pieces (an array of texts). Windows pass over
+    pieces without words, so ``covered`` counts those with words only, from 0;
+    outer spaces do not count.
     """
-    # Two hashes for each piece with words, and how many pieces it spans with the blank ones behind it.
-    trimmed = F.transform("pieces", lambda x, i: F.struct(F.trim(x).alias("text"), i.alias("i")))
-    worded = F.filter(trimmed, lambda x: x["text"].rlike(r"\S"))
-    hashes = texts.select("row", "doc_id", F.size("pieces").alias("n"), F.transform(worded, lambda x: F.struct(
-        F.xxhash64(x["text"]).alias("a"), F.xxhash64(F.lit(1), x["text"]).alias("b"), x["i"].alias("i"))).alias("h"))
-    starts = F.sequence(F.lit(0), F.size("h") - width)
+    worded = F.transform(F.filter("pieces", lambda x: x.rlike(r"\S")), lambda x: F.trim(x))
+    texts = texts.select("row", "doc_id", worded.alias("pieces"))
+    hashes = texts.select("row", "doc_id", *(F.transform("pieces", lambda x, seed=seed: F.xxhash64(*seed, x)).alias(name)
+                                             for name, seed in (("p", ()), ("q", (F.lit(1),)))))
 
     def window(i: Column) -> Column:
-        run = F.slice("h", i + 1, width)
-        end = F.coalesce(F.get("h", i + width)["i"], F.col("n")) - 1
-        return F.struct(F.get("h", i)["i"].alias("at"), end.alias("end"), F.xxhash64(run["a"]).alias("a"), F.xxhash64(run["b"]).alias("b"))
+        return F.struct(i.alias("at"), *(F.xxhash64(*(F.get(h, i + k) for k in range(width))).alias(name) for h, name in (("p", "a"), ("q", "b"))))
 
-    windows = hashes.where(F.size("h") >= width).select("row", "doc_id", F.inline(F.transform(starts, window)))
-    # Most windows occur once. Counts by half of the hash sort them out before the places are compared.
-    often = windows.groupBy(F.col("a").alias("k")).count().where("count > 1").select("k")
+    starts = F.sequence(F.lit(0), F.size("p") - width)
+    windows = hashes.where(F.size("p") >= width).select("row", "doc_id", F.inline(F.transform(starts, window)))
+    # Most windows occur once. Counts by half of the hash sort them out before the places are compared. What the joins
+    # look up is stored first, so that adaptive execution can send it to all tasks or split the task of a very common window.
+    often = stored(windows.groupBy(F.col("a").alias("k")).count().where("count > 1").select("k"), "repeated-hashes")
     windows = stored(windows.join(often, F.col("a") == F.col("k"), "left_semi"), "repeated-windows")
     here = F.struct(F.col("doc_id"), F.col("row"), F.col("at"))
     first = windows.groupBy(F.col("a").alias("c"), F.col("b").alias("d")).agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Stored, so that adaptive execution can split the join's task for a very common window.
     first = stored(first, "first-windows")
     later = windows.join(first, (F.col("a") == F.col("c")) & (F.col("b") == F.col("d"))).where(
         (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
-    spans = F.collect_set(F.struct("at", "end"))
-    return later.groupBy("row").agg(spans.alias("spans")).select(
-        "row", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["end"])))).alias("covered"))
+    places = F.collect_set("at")
+    return later.groupBy("row").agg(places.alias("starts")).select(
+        "row", F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + width - 1)))).alias("covered"))
+
+
+def _kept(every: Column) -> Column:
+    """The pieces that stay: neither covered nor blank ones right behind a covered one."""
+
+    def of_places(worded: Column) -> Column:
+        gone = F.transform("covered", lambda i: F.sequence(F.get(worded, i), F.coalesce(F.get(worded, i + 1), F.size(every)) - 1))
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.flatten(gone)), lambda i: F.get(every, i))
+
+    return once(_worded(every["text"]), of_places)
 
 
 def _joined(kept: Column) -> Column:
@@ -87,8 +100,7 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
     split = F.split(whole, "\n")
     found = repeated_pieces(rows.select("row", "doc.doc_id", pieces(split)["text"].alias("pieces")), width)
     joined = rows.join(found.withColumnRenamed("row", "r"), F.col("row") == F.col("r"), "left")
-    kept = once(pieces(split), lambda every: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("covered")), lambda i: F.get(every, i)))
+    kept = once(pieces(split), _kept)
     result = once(kept, lambda left: F.struct(
         _joined(left).alias("text"), (F.size(split) - F.size(F.array_distinct(left["line"]))).alias("n_removed")))
     cleaned = joined.withColumn("cleaned", F.when(F.col("covered").isNotNull(), result))
