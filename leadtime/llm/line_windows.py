@@ -44,8 +44,8 @@ def repeated_pieces(texts: DataFrame, width: int = WINDOW_PIECES) -> DataFrame:
     """
     worded = F.transform(F.filter("pieces", lambda x: x.rlike(r"\S")), lambda x: F.trim(x))
     texts = texts.select("row", "doc_id", worded.alias("pieces"))
-    hashes = texts.select("row", "doc_id", *(F.transform("pieces", lambda x, seed=seed: F.xxhash64(*seed, x)).alias(name)
-                                             for name, seed in (("p", ()), ("q", (F.lit(1),)))))
+    hashes = texts.select("row", "doc_id", F.transform("pieces", lambda x: F.xxhash64(x)).alias("p"),
+                          F.transform("pieces", lambda x: F.xxhash64(F.lit(1), x)).alias("q"))
 
     def window(i: Column) -> Column:
         return F.struct(i.alias("at"), *(F.xxhash64(*(F.get(h, i + k) for k in range(width))).alias(name) for h, name in (("p", "a"), ("q", "b"))))
