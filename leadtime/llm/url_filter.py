@@ -29,7 +29,7 @@ FEATURES = 1 << 18
 # Words of sites that a text corpus does without: gambling, sex, pills, loans, fraud, malware, pirated copies, advertising.
 UNWANTED = """
 casino poker slots roulette blackjack jackpot betting bookmaker wager gambling lottery bingo
-porn porno xxx sex sexy nude naked escort camgirls hotgirls milf erotic fetish hookup adult
+porn porno xxx sex sexy nude naked escort camgirls milf erotic fetish hookup adult
 viagra cialis pharmacy pills steroids tramadol weightloss payday loans fastcash getrich
 phishing malware spyware trojan keygen crack warez torrent cracked serials hacked
 login-verify account-update free-prize winner-claim cheap-watches replica knockoff
@@ -44,7 +44,7 @@ football tennis cycling running swimming chess hiking mountain river ocean fores
 linux python software developer database compiler network hardware engineer robotics
 parliament council police justice court city village church charity volunteer museum
 wiki encyclopedia dictionary language grammar translate journal magazine research archive
-market bakery restaurant hotel furniture carpenter plumber electric insurance bank jobs career linked
+market bakery restaurant hotel furniture carpenter plumber electric insurance bank jobs career
 blog forum support contact about community project open national local street house bridge winter summer
 """
 # Where a word stands in a host or a path, next to an ordinary one.

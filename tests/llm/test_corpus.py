@@ -257,13 +257,23 @@ UNSEEN = {
 }
 
 
-def test_url_model_on_unseen_hosts(spark):
-    rows = [(f"https://www.{host}.com/", verdict) for verdict, hosts in UNSEEN.items() for host in hosts.split()]
+# A second list, drawn up after the starter table was finished and never used to change it.
+LATER = {
+    "block": "redtube xhamster bet365 888poker partypoker slotmania vegaswinner sexchat nudegallery bigloans cashadvance pillstore dietpills "
+             "keygens warezworld torrentz spambot freecracks popads freeporn",
+    "allow": "bbc nytimes nasa mozilla khanacademy imdb goodreads tripadvisor booking ikea lego spotify duolingo coursera archlinux rust-lang "
+             "wikimedia gutenberg webmd metoffice",
+}
+
+
+@pytest.mark.parametrize(("known", "least"), [(UNSEEN, 0.9), (LATER, 0.8)])
+def test_url_model_on_unseen_hosts(spark, known, least):
+    rows = [(f"https://www.{host}.com/", verdict) for verdict, hosts in known.items() for host in hosts.split()]
     pages = spark.createDataFrame([*rows, ("https://a.com/" + "long/" * 200_000, "allow")], "url string, page_id string")
     found = url_filter.url_verdicts(pages, url_filter.starter_urls(spark)).collect()
     assert len(found) == len(rows) + 1
-    right = {v: sum(r["verdict"] == v for r in found if r["page_id"] == v) / 20 for v in UNSEEN}
-    assert right["block"] >= 0.9 and right["allow"] >= 0.9
+    right = {v: sum(r["verdict"] == v for r in found if r["page_id"] == v) / 20 for v in known}
+    assert right["block"] >= least and right["allow"] >= least
 
 
 def test_mix_meets_its_targets(docs):
