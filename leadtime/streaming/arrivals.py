@@ -7,7 +7,8 @@ appends changes to a table, exactly once, and their sums are the current
 counts, whatever order the files come in and wherever the batches are cut.
 
 A unit is late if its response landed more than two weeks after the end of the
-week it arrived in. Late units have a table of their own.
+week it arrived in. Late units have a table of their own. Dates stay text in
+Python, as feed dates may lie centuries outside what pandas can hold.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from leadtime.functions.timestamps import parse_iso
+from leadtime.functions.timestamps import parse_iso, shift_days
 from leadtime.schema import FEED_RECORD_SCHEMA
 from leadtime.sources.feed import is_array_of_objects, strip_bom, supply_flag
 from leadtime.sources.snapshots import path_exists, write_version
@@ -33,12 +34,17 @@ CHANGES = "run_id long, response_id long, week_start timestamp_ntz, PlacementToI
 ARRIVALS, LATE = "arrivals", "late_arrivals"
 
 
-def _units(text: Column) -> Column:
-    """Monday of the receipt week and warehouse of every valid record of a good body, as a JSON array."""
+def _units(text: Column, landed_at: Column) -> Column:
+    """Monday of the receipt week, warehouse and lateness of every valid record of a good body, as a JSON array."""
     records = F.filter(F.from_json(text, T.ArrayType(FEED_RECORD_SCHEMA)), lambda r: parse_iso(r["date_receipt"]).isNotNull() & (
         r["date_orders"].isNull() | parse_iso(r["date_orders"]).isNotNull()))
-    units = F.transform(records, lambda r: F.struct(
-        F.trunc(F.to_date(parse_iso(r["date_receipt"])), "week").cast("string").alias("week"), r["warehouse_guid"].alias("to")))
+
+    def unit(record: Column) -> Column:
+        week = F.trunc(F.to_date(parse_iso(record["date_receipt"])), "week")
+        late = landed_at > shift_days(week.cast("timestamp_ntz"), 7 + IN_TIME_DAYS)
+        return F.struct(week.cast("string").alias("week"), record["warehouse_guid"].alias("to"), late.alias("late"))
+
+    units = F.transform(records, unit)
     return F.to_json(F.when(is_array_of_objects(text), units).otherwise(F.array()), {"ignoreNullFields": "false"})
 
 
@@ -48,7 +54,7 @@ def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     first = known
     for frame in frames:
         for landed_at, response_id, units in zip(frame["landed_at"], frame["response_id"], frame["units"], strict=True):
-            first = min(first or (landed_at.isoformat(), response_id, units), (landed_at.isoformat(), response_id, units), key=lambda f: f[:2])
+            first = min(first or (landed_at, response_id, units), (landed_at, response_id, units), key=lambda f: f[:2])
     if known is not None and tuple(first[:2]) == tuple(known[:2]):
         return
     state.update(tuple(first))
@@ -56,11 +62,9 @@ def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     for landing, sign in ((known, -1), (first, 1)):
         if landing is None:
             continue
-        landed_at, response_id, units = landing
-        for (week, to), n in Counter((u["week"], u["to"]) for u in json.loads(units)).items():
-            start = pd.Timestamp(week)
-            late = pd.Timestamp(landed_at) > start + pd.Timedelta(days=7 + IN_TIME_DAYS)
-            rows.append((key[0], response_id, start, to, key[3], sign * n, late))
+        _, response_id, units = landing
+        for (week, to, late), n in Counter((u["week"], u["to"], u["late"]) for u in json.loads(units)).items():
+            rows.append((key[0], response_id, week, to, key[3], sign * n, late))
     if rows:
         yield pd.DataFrame(rows, columns=["run_id", "response_id", "week_start", "PlacementToId", "IsFromSupplier", "n", "late"])
 
@@ -69,9 +73,12 @@ def counted_changes(landed: DataFrame) -> DataFrame:
     """The stream of changes that landed responses make to the counts."""
     flag = supply_flag("supply_type")
     pages = landed.where(flag.isNotNull()).select(
-        "run_id", "supply_type", "page", flag.alias("flag"), "landed_at", "response_id", _units(strip_bom("body")).alias("units"))
-    return pages.groupBy("run_id", "supply_type", "page", "flag").applyInPandasWithState(
-        _changes, CHANGES, "landed_at string, response_id long, units string", "append", GroupStateTimeout.NoTimeout)
+        "run_id", "supply_type", "page", flag.alias("flag"), F.col("landed_at").cast("string").alias("landed_at"), "response_id",
+        _units(strip_bom("body"), F.col("landed_at")).alias("units"))
+    changes = pages.groupBy("run_id", "supply_type", "page", "flag").applyInPandasWithState(
+        _changes, CHANGES.replace("timestamp_ntz", "string"), "landed_at string, response_id long, units string", "append",
+        GroupStateTimeout.NoTimeout)
+    return changes.withColumn("week_start", F.col("week_start").cast("timestamp_ntz"))
 
 
 def arrival_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -172,3 +172,12 @@ def test_an_earlier_landing_takes_counts_back(spark):
     for row, expected in zip(rows, [(monday, "W", 1, 0, 2), (monday, "W", 1, 1, 0)], strict=True):
         _land(spark.createDataFrame([row], FEED_RESPONSE_SCHEMA), landing)
         assert [tuple(r) for r in arrivals.live_arrivals(spark, landing, root).collect()] == [expected]
+
+
+def test_live_arrivals_take_dates_of_any_century(spark):
+    # Made-up response: valid dates at both ends of the calendar.
+    body = json.dumps([{"date_receipt": f"{day}T00:00:00", "warehouse_guid": "W"} for day in ("0001-01-03", "9999-12-31")])
+    landing, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/x" for _ in range(2))
+    _land(spark.createDataFrame([(1, 1, SUPPLIER_LABEL, 0, dt.datetime(2026, 1, 5), body)], FEED_RESPONSE_SCHEMA), landing)
+    assert _sorted(arrivals.live_arrivals(spark, landing, root)) == [
+        (dt.datetime(1, 1, 1), "W", 1, 0, 1), (dt.datetime(9999, 12, 27), "W", 1, 1, 0)]
