@@ -106,6 +106,25 @@ def percentiles_of_distribution(
     return agg.select(*keys, *out)
 
 
+def with_percentiles(dist: DataFrame, keys: Sequence[str], percents: Sequence[float], value: str, weight: str, name: str) -> DataFrame:
+    """Every row of a distribution with the exact percentiles of its group, as the array ``name``.
+
+    Rows of weight 0 count for nothing; a group of only such rows gets null.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = dist.withColumns({
+        "_cum": F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_n": F.sum(weight).over(whole),
+    })
+    found = []
+    for p in percents:
+        low, high, part = _rank_bounds(p, F.col("_n"))
+        at_low, at_high = (F.min(F.when(F.col("_cum") > rank, F.col(value))).over(whole).cast("double") for rank in (low, high))
+        found.append(F.when(part == 0, at_low).otherwise(at_low + part * (at_high - at_low)))
+    return ranked.withColumn(name, F.when(F.col("_n") > 0, F.array(*found))).drop("_cum", "_n")
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.operators.percentiles import WEIGHT, percentiles_of_distribution
+from leadtime.operators.percentiles import with_percentiles
 from leadtime.plans.replay import Replay, delivery_stats_by_run
-from leadtime.plans.reports import ROUTE_KEYS, band_of_percentiles, band_percents, promised_rows, stacked_grains
+from leadtime.plans.reports import ROUTE_KEYS, band_columns, band_percents, promised_rows
 from leadtime.schema import DELIVERY_STATS_KEY, LOOKBACK_DAYS
 
 TOLERANCE = 1e-6
+PARTITION_ROWS = 100_000
 _BAND = "struct<DaysFrom: double, DaysTo: double>"
 
 
@@ -42,44 +43,51 @@ def _monday(day: Column) -> Column:
     return F.trunc(day.cast("date"), "week")
 
 
-def weekly_promises(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The band that every Monday's report would show, from receipts before that Monday only.
+def promise_backtest(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per route and week of order: deliveries that came before, within and after the promise of that Monday.
+
+    The promise rests on receipts before that Monday only. An offer without a
+    promise of its own takes its route's; deliveries on a route without one are
+    unpromised. Repeated rows each count.
 
-    Deliveries are counted per offer, lead and the Mondays whose window they
-    fall in before the counts are spread over those Mondays.
+    The history is shuffled once, by route, into as many partitions as its rows
+    call for, since they multiply there. Only then does each delivery count
+    for the Mondays whose window it falls in (``promised``) and for the week of
+    its order (``judged``). It keeps its offer only for Mondays on which a
+    delivery of that offer is judged, so that all else is summed up per lead.
     """
+    week = ["week_start", *ROUTE_KEYS]
     first = F.date_add(_monday(F.col("date_receipt")), 7)
     last = _monday(F.col("date_receipt") + F.make_dt_interval(F.lit(lookback_days)))
-    rows = promised_rows(history, "date_receipt").withColumns({"first": first, "last": last}).where("first <= last")
-    counts = rows.groupBy(*ROUTE_KEYS, "Offer", "lead", "first", "last").agg(F.count(F.lit(1)).alias(WEIGHT))
-    weekly = counts.withColumn("week_start", F.explode(F.expr("sequence(first, last, interval 7 days)")))
-    keys = ["week_start", *ROUTE_KEYS, "Offer"]
-    found = percentiles_of_distribution(stacked_grains(weekly, keys), [*keys, "route_level"], band_percents())
-    return band_of_percentiles(found, "week_start")
+    # Offers are only compared here, and their digests take less than half the room.
+    rows = promised_rows(history, "date_receipt", "date_orders").select(
+        *ROUTE_KEYS, F.unhex(F.sha2("Offer", 256)).alias("Offer"), "lead", first.alias("first"), last.alias("last"),
+        _monday(F.col("date_orders")).alias("ordered")).repartition(history.count() // PARTITION_ROWS + 1, *ROUTE_KEYS)
+    judged_weeks = F.collect_set("ordered").over(Window.partitionBy(*ROUTE_KEYS, "Offer"))
+    mondays = F.when(F.col("first") <= F.col("last"), F.expr("sequence(first, last, interval 7 days)")).otherwise(
+        F.array().cast("array<date>"))
 
+    def entry(day: Column, offer: Column, promised: int) -> Column:
+        return F.struct(day.alias("week_start"), offer.alias("Offer"), F.lit(promised).alias("promised"), F.lit(1 - promised).alias("judged"))
 
-def promise_backtest(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per route and week of order: deliveries that came before, within and after the promise of that Monday.
+    promised = F.transform(mondays, lambda day: entry(day, F.when(F.array_contains("weeks", day), F.col("Offer")), 1))
+    entries = F.concat(promised, F.array(entry(F.col("ordered"), F.col("Offer"), 0)))
+    counts = rows.withColumn("weeks", judged_weeks).select(*ROUTE_KEYS, "lead", F.inline(entries)).groupBy(*week, "Offer", "lead").agg(
+        F.sum("promised").alias("promised"), F.sum("judged").alias("judged"))
 
-    An offer without a promise of its own takes its route's; deliveries on a
-    route without one are unpromised. Repeated rows each count.
-    """
-    keys = ["week_start", *ROUTE_KEYS]
-    promises = weekly_promises(history, lookback_days)
-    band = F.struct("DaysFrom", "DaysTo")
-    routes = promises.where("Offer = ''").select(*keys, band.alias("of_route"))
-    offers = promises.where("Offer <> ''").select(*keys, "Offer", band.alias("of_offer"))
-    judged = promised_rows(history, "date_orders").withColumn("week_start", _monday(F.col("date_orders")))
-    judged = judged.groupBy(*keys, "Offer", "lead").agg(F.count(F.lit(1)).alias("n"))
-    judged = judged.join(offers, [*keys, "Offer"], "left").join(routes, keys, "left").withColumn(
-        "band", F.coalesce("of_offer", "of_route"))
+    percents = band_percents()
+    of_offer = with_percentiles(counts, [*week, "Offer"], percents, "lead", "promised", "of_offer")
+    of_route = with_percentiles(of_offer, week, percents, "lead", "promised", "of_route")
+    pct = F.coalesce(F.when(F.col("Offer").isNotNull(), F.col("of_offer")), F.col("of_route"))
+    days_from, days_to = band_columns("pct", percents)
     outcome = (
-        F.when(F.col("band").isNull(), "n_unpromised")
-        .when(F.col("lead") < F.col("band.DaysFrom") - TOLERANCE, "n_early")
-        .when(F.col("lead") > F.col("band.DaysTo") + TOLERANCE, "n_late")
+        F.when(F.col("pct").isNull(), "n_unpromised")
+        .when(F.col("lead") < days_from - TOLERANCE, "n_early")
+        .when(F.col("lead") > days_to + TOLERANCE, "n_late")
         .otherwise("n_within")
     )
-    counted = [F.sum(F.when(F.col("outcome") == c, F.col("n")).otherwise(0)).alias(c)
+    judged = of_route.where("judged > 0").withColumn("pct", pct).withColumn("outcome", outcome)
+    counted = [F.sum(F.when(F.col("outcome") == c, F.col("judged")).otherwise(0)).alias(c)
                for c in ("n_early", "n_within", "n_late", "n_unpromised")]
-    found = judged.withColumn("outcome", outcome).groupBy(*keys).agg(F.sum("n").alias("n"), *counted)
+    found = judged.groupBy(*week).agg(F.sum("judged").alias("n"), *counted)
     return found.withColumn("week_start", F.col("week_start").cast("timestamp_ntz"))

@@ -62,7 +62,8 @@ def promised_rows(history: DataFrame, *carried: str, nil_guid: str = NIL_GUID) -
     )
 
 
-def _band_columns(pct: str, percents: Sequence[int], supplier_band, transfer_band):
+def band_columns(pct: str, percents: Sequence[int], supplier_band=SUPPLIER_BAND, transfer_band=TRANSFER_BAND):
+    """DaysFrom and DaysTo of a row's supply type, from the array ``pct`` of its ``percents``."""
     index = {p: i for i, p in enumerate(percents)}
     is_supplier = F.col("IsFromSupplier") == 1
     days_from = F.when(is_supplier, F.col(pct)[index[supplier_band[0]]]).otherwise(F.col(pct)[index[transfer_band[0]]])
@@ -127,7 +128,7 @@ def band_percents(supplier_band=SUPPLIER_BAND, transfer_band=TRANSFER_BAND) -> l
 
 def band_of_percentiles(found: DataFrame, *keys: str, supplier_band=SUPPLIER_BAND, transfer_band=TRANSFER_BAND) -> DataFrame:
     """Report rows, led by ``keys``, from both grains' ``band_percents`` in column pct."""
-    days_from, days_to = _band_columns("pct", band_percents(supplier_band, transfer_band), supplier_band, transfer_band)
+    days_from, days_to = band_columns("pct", band_percents(supplier_band, transfer_band), supplier_band, transfer_band)
     return found.where((F.col("route_level") == 1) | F.col("Offer").isNotNull()).select(
         *keys, *ROUTE_KEYS,
         F.when(F.col("route_level") == 1, F.lit("")).otherwise(F.col("Offer")).alias("Offer"),

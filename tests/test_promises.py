@@ -69,3 +69,8 @@ def test_first_load(spark, data_root):
         assert loaded or r["period_start"] == dt.datetime(2026, 2, 22)
         before, loaded = r["rows_after"], loaded or r["is_new"]
     assert loaded and before
+
+
+def test_backtest_shuffles_the_history_once(small_history):
+    plan = promises.promise_backtest(small_history)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
