@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+
+from pyspark.sql import functions as F
 
 from leadtime.schema import FEED_RESPONSE_SCHEMA, SUPPLIER_LABEL, TRANSFER_LABEL
 from leadtime.sources.feed import is_array_of_objects, parse_feed, read_feed_files, record_date_texts
@@ -126,3 +129,20 @@ def test_only_one_strict_array_of_objects_counts(spark):
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
     found = {r["t"]: r["ok"] for r in rows.select("t", is_array_of_objects(rows.t).alias("ok")).collect()}
     assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+
+
+def test_checking_a_body_takes_about_as_long_as_parsing_it(spark):
+    record = '{"item_id":"' + "x" * 80 + '"},'
+    bodies = spark.range(2000).select(F.concat(F.lit(" [" + record * 200), F.lit("{}]\n")).alias("body")).repartition(8).cache()
+    bodies.count()
+
+    def seconds(check):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert bodies.where(check).count() == 2000
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    parsed = seconds(F.try_parse_json("body").isNotNull())
+    assert seconds(is_array_of_objects(F.col("body"))) < 8 * parsed + 0.5
