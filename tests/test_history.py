@@ -104,3 +104,12 @@ def test_old_months_are_not_read(spark, scratch):
 def test_plain_table_reads_as_single_snapshot(spark, scratch):
     _history(spark, OLD).write.parquet(f"{scratch}/plain.parquet")
     assert snapshots.read_history(spark, f"{scratch}/plain.parquet").count() == 4
+
+
+def test_snapshots_are_written_from_small_splits(spark, small_history, scratch, monkeypatch):
+    usual, during = spark.conf.get(snapshots.SPLIT_SIZE), []
+    write = snapshots.write_version
+    monkeypatch.setattr(snapshots, "write_version", lambda *args: (during.append(spark.conf.get(snapshots.SPLIT_SIZE)), write(*args))[1])
+    snapshots.write_snapshot(spark, small_history, f"{scratch}/history")
+    assert during == ["32m"]
+    assert spark.conf.get(snapshots.SPLIT_SIZE) == usual
